@@ -16,7 +16,7 @@ Rules, in order:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockpulse.functions.patterns import UUID_RE
@@ -30,78 +30,87 @@ INVALID = "invalid_parameter"
 _LONG_LIMIT = 9.223372036854775807e18
 
 
-def _field(parsed: Column, name: str) -> Column:
-    return F.call_function("variant_get", parsed, F.lit(f"$.{name}"))
-
-
-def _kind(value: Column) -> Column:
-    return F.call_function("schema_of_variant", value)
-
-
-def _as(value: Column, sql_type: str) -> Column:
-    return F.call_function("try_variant_get", value, F.lit("$"), F.lit(sql_type))
-
-
 def _is_numeric(kind: Column) -> Column:
     return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
 
 
-def _is_falsy(value: Column) -> Column:
-    kind = _kind(value)
-    text = _as(value, "string")
-    return (
-        value.isNull()
-        | F.call_function("is_variant_null", value)
-        | ((kind == "BOOLEAN") & (text == "false"))
-        | ((kind == "STRING") & text.isin("", "0"))
-        | (_is_numeric(kind) & (_as(value, "double") == 0))
-    )
-
+def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add campaign_id, user_id, lock_id and reject_reason for each request body.
 
-def _id_value(value: Column) -> Column:
-    """The id as bigint, or NULL when it is not a well-formed 64-bit integer."""
-    kind = _kind(value)
-    text = _as(value, "string")
-    as_double = _as(value, "double")
-    integral_text = F.regexp_extract(text, r"^(-?[0-9]+)(\.0+)?\z", 1)
-    return (
-        F.when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), _as(value, "bigint"))
-        .when(kind.startswith("DECIMAL") & (integral_text != ""), integral_text.try_cast("bigint"))
-        .when(
-            kind.isin("FLOAT", "DOUBLE") & (as_double == F.floor(as_double)) & (F.abs(as_double) < _LONG_LIMIT),
-            as_double.cast("bigint"),
-        )
-        .when((kind == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+    Valid bodies get the three ids and a NULL reason; rejected bodies get NULL
+    ids and the first reason that applies. The work is split into successive
+    projections (parse once, extract each field once, type it once) so every
+    step is evaluated a single time per row and stays small enough for
+    whole-stage code generation.
+    """
+    keep = [c for c in df.columns if c != body]
+    parsed = df.select(*keep, F.call_function("try_parse_json", F.col(body)).alias("_v"))
+    fields = parsed.select(
+        *keep,
+        F.coalesce(F.call_function("schema_of_variant", F.col("_v")).startswith("OBJECT"), F.lit(False)).alias("_obj"),
+        *[F.call_function("variant_get", F.col("_v"), F.lit(f"$.{name}")).alias(f"_f{i}") for i, name in enumerate(FIELDS)],
+    )
+    typed = fields.select(
+        *keep,
+        "_obj",
+        *[
+            expr
+            for i in range(len(FIELDS))
+            for expr in (
+                F.col(f"_f{i}").isNull().alias(f"_absent{i}"),
+                F.call_function("is_variant_null", F.col(f"_f{i}")).alias(f"_null{i}"),
+                F.call_function("schema_of_variant", F.col(f"_f{i}")).alias(f"_kind{i}"),
+                F.call_function("try_variant_get", F.col(f"_f{i}"), F.lit("$"), F.lit("string")).alias(f"_text{i}"),
+                F.call_function("try_variant_get", F.col(f"_f{i}"), F.lit("$"), F.lit("double")).alias(f"_dbl{i}"),
+                F.call_function("try_variant_get", F.col(f"_f{i}"), F.lit("$"), F.lit("bigint")).alias(f"_int{i}"),
+            )
+        ],
     )
 
+    def falsy(i: int) -> Column:
+        kind, text = F.col(f"_kind{i}"), F.col(f"_text{i}")
+        return F.coalesce(
+            F.col(f"_absent{i}")
+            | F.col(f"_null{i}")
+            | ((kind == "BOOLEAN") & (text == "false"))
+            | ((kind == "STRING") & text.isin("", "0"))
+            | (_is_numeric(kind) & (F.col(f"_dbl{i}") == 0)),
+            F.lit(False),
+        )
 
-def _campaign_value(value: Column) -> Column:
-    text = _as(value, "string")
-    return F.when((_kind(value) == "STRING") & text.rlike(UUID_RE), F.lower(text))
-
-
-def check_body(body: Column) -> Column:
-    """Struct of (campaign_id, user_id, lock_id, reject_reason) for one request body.
+    def id_value(i: int) -> Column:
+        kind, text, dbl = F.col(f"_kind{i}"), F.col(f"_text{i}"), F.col(f"_dbl{i}")
+        integral_text = F.regexp_extract(text, r"^(-?[0-9]+)(\.0+)?\z", 1)
+        return (
+            F.when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.col(f"_int{i}"))
+            .when(kind.startswith("DECIMAL") & (integral_text != ""), integral_text.try_cast("bigint"))
+            .when(
+                kind.isin("FLOAT", "DOUBLE") & (dbl == F.floor(dbl)) & (F.abs(dbl) < _LONG_LIMIT),
+                dbl.cast("bigint"),
+            )
+            .when((kind == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+        )
 
-    Valid bodies give the three ids and a NULL reason; rejected bodies give
-    NULL ids and the first reason that applies.
-    """
-    parsed = F.call_function("try_parse_json", body)
-    is_object = F.coalesce(_kind(parsed).startswith("OBJECT"), F.lit(False))
-    values = {name: _field(parsed, name) for name in FIELDS}
-    any_missing = _is_falsy(values["campaignId"]) | _is_falsy(values["userId"]) | _is_falsy(values["lockId"])
-    campaign = _campaign_value(values["campaignId"])
-    user = _id_value(values["userId"])
-    lock = _id_value(values["lockId"])
+    campaign = F.when((F.col("_kind0") == "STRING") & F.col("_text0").rlike(UUID_RE), F.lower(F.col("_text0")))
+    values = typed.select(
+        *keep,
+        "_obj",
+        (falsy(0) | falsy(1) | falsy(2)).alias("_missing"),
+        campaign.alias("_campaign"),
+        id_value(1).alias("_user"),
+        id_value(2).alias("_lock"),
+    )
     reason = (
-        F.when(~is_object, F.lit(MALFORMED))
-        .when(any_missing, F.lit(MISSING))
-        .when(campaign.isNull() | user.isNull() | lock.isNull(), F.lit(INVALID))
+        F.when(~F.col("_obj"), F.lit(MALFORMED))
+        .when(F.col("_missing"), F.lit(MISSING))
+        .when(F.col("_campaign").isNull() | F.col("_user").isNull() | F.col("_lock").isNull(), F.lit(INVALID))
     )
-    ok = reason.isNull()
-    return F.struct(
-        F.when(ok, campaign).alias("campaign_id"),
-        F.when(ok, user).alias("user_id"),
-        F.when(ok, lock).alias("lock_id"),
-        reason.alias("reject_reason"),
+    decided = values.select(*keep, "_campaign", "_user", "_lock", reason.alias("reject_reason"))
+    ok = F.col("reject_reason").isNull()
+    return decided.select(
+        *keep,
+        F.when(ok, F.col("_campaign")).alias("campaign_id"),
+        F.when(ok, F.col("_user")).alias("user_id"),
+        F.when(ok, F.col("_lock")).alias("lock_id"),
+        "reject_reason",
     )

@@ -15,29 +15,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockpulse.functions.request_body import check_body
+from lockpulse.functions.request_body import parse_bodies
 from lockpulse.functions.timefmt import whole_days_between
+from lockpulse.sources.warehouse import materialize
 
 NOT_FOUND = "notification_not_found"
 _KEYS = ["_cid", "user_id", "lock_id"]
 
 
 def one_per_request(requests: DataFrame) -> DataFrame:
-    """Collapse captured copies: rows with the same request_id are one request."""
-    return requests.dropDuplicates(["request_id"])
+    """Collapse captured copies: rows with the same request_id are one request.
+
+    Copies of a request are identical rows, so a whole-row ``distinct`` keeps
+    exactly one per request_id; it runs as a hash aggregation with map-side
+    deduplication, where a per-key ``first`` over string columns would need
+    a sort-based aggregation.
+    """
+    return requests.distinct()
 
 
 def validate_checks(requests: DataFrame) -> DataFrame:
     """One row per distinct request_id: parsed ids or the reject reason, with received_at."""
-    parsed = one_per_request(requests).select("request_id", check_body(F.col("body")).alias("_b"), "received_at")
-    return parsed.select(
-        "request_id",
-        F.col("_b.campaign_id").alias("campaign_id"),
-        F.col("_b.user_id").alias("user_id"),
-        F.col("_b.lock_id").alias("lock_id"),
-        F.col("_b.reject_reason").alias("reject_reason"),
-        "received_at",
-    )
+    parsed = parse_bodies(one_per_request(requests).select("request_id", "body", "received_at"))
+    return parsed.select("request_id", "campaign_id", "user_id", "lock_id", "reject_reason", "received_at")
 
 
 def latest_send(requests: DataFrame, sends: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
@@ -104,7 +104,12 @@ def latest_send(requests: DataFrame, sends: DataFrame, bucket_seconds: int = 864
 
 
 def attribute(validated: DataFrame, sends: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split validated requests into (actions, rejects) against a set of sends."""
+    """Split validated requests into (actions, rejects) against a set of sends.
+
+    The validated requests feed three branches (valid, rejected, not found),
+    so they are materialised once first.
+    """
+    validated = materialize(validated)
     valid = validated.where(F.col("reject_reason").isNull())
     found = latest_send(valid, sends)
     actions = found.where(F.col("sent_at").isNotNull()).select(
@@ -130,7 +135,7 @@ def attribute_checks(requests: DataFrame, logs: DataFrame) -> tuple[DataFrame, D
 
 def latest_notification(requests: DataFrame, logs: DataFrame) -> DataFrame:
     """For each valid request, the newest send of its key at or before it (NULL when none)."""
-    valid = validate_checks(requests).where(F.col("reject_reason").isNull())
+    valid = materialize(validate_checks(requests)).where(F.col("reject_reason").isNull())
     return latest_send(valid, logs).select("request_id", "sent_at")
 
 

@@ -77,5 +77,9 @@ def ingest_clicks(requests: DataFrame, campaigns: DataFrame, users: DataFrame) -
 
 
 def one_click_per_request(requests: DataFrame) -> DataFrame:
-    """Collapse captured copies: rows with the same request_id are one request."""
-    return requests.dropDuplicates(["request_id"])
+    """Collapse captured copies: rows with the same request_id are one request.
+
+    Copies are identical rows, so a whole-row hash ``distinct`` keeps one per
+    request_id without a sort-based aggregation.
+    """
+    return requests.distinct()

@@ -44,6 +44,18 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the stored copy.
+
+    Used where an expensive intermediate result feeds several branches: it is
+    computed a single time, retries after a lost executor restart from the
+    stored copy, and the optimiser sees a plain scan instead of the whole
+    expression tree above it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/lockpulse-runs/{label}-{uuid.uuid4().hex[:12]}"
