@@ -132,3 +132,16 @@ def test_batch_ingest_reruns_write_nothing_twice(spark, sf001, scratch):
     actions = check_jobs.attribute_checks_job(wh).count()
     check_jobs.attribute_checks_job(wh)
     assert wh.read("battery_check_actions").count() == read_table(spark, sf001, "battery_check_actions").count() + actions
+
+
+def test_repeated_mapping_pair_is_two_messages(spark, scratch):
+    twice = fx.mapping(spark).unionByName(
+        spark.createDataFrame([(7, 1, 101, "t101", None, None)], schemas.LOCK_USER_MAPPING)
+    )
+    src = _source_with(spark, os.path.join(scratch, "src"), {"lock_user_mapping": twice})
+    wh = Warehouse(spark, src, os.path.join(scratch, "out"))
+    settings = RunSettings(as_of=fx.AS_OF, campaign_id=fx.D, send_pause_s=0.0)
+    closed = campaign_jobs.run_campaign_job(wh, fx.locks(spark), always_ok, settings).first()
+    assert (closed.total_sent, closed.total_failed) == (4, 0)
+    logs = wh.read("notification_logs").where(F.col("campaign_id") == fx.D)
+    assert logs.count() == 4 and logs.select("id").distinct().count() == 4
