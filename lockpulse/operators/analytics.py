@@ -362,3 +362,56 @@ def sent_count_reconciliation(campaigns: DataFrame, logs: DataFrame) -> DataFram
             (F.col("stored_sent") - F.coalesce("logged", F.lit(0).cast("bigint"))).alias("gap"),
         )
     )
+
+
+def campaign_funnel(logs: DataFrame, clicks: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per logged campaign: how many recipients clicked, checked, and checked after clicking.
+
+    recipients = distinct users in the campaign's log rows; clickers and
+    checkers = recipients with a click, resp. a battery check, for the same
+    campaign; clicked_then_checked = recipients whose latest check is at or
+    after their first click; checked_without_click = recipients who checked
+    but never clicked. Rates are pct(clickers, recipients) and
+    pct(checkers, recipients). Clicks and checks by users who were not sent
+    the campaign are left out. Like user engagement, the three tables are
+    reduced to one row per (campaign, user) in a single aggregation first.
+    """
+    null_ts = F.lit(None).cast("timestamp")
+    cols = ["campaign_id", "user_id", "_log", "_first_click", "_clicked", "_last_check", "_checked"]
+    sent = logs.where(F.col("campaign_id").isNotNull()).select(
+        "campaign_id", "user_id", F.lit(1), null_ts, F.lit(0), null_ts, F.lit(0)
+    ).toDF(*cols)
+    clicked = clicks.where(F.col("campaign_id").isNotNull()).select(
+        "campaign_id", "user_id", F.lit(0), F.col("clicked_at"), F.lit(1), null_ts, F.lit(0)
+    ).toDF(*cols)
+    acted = actions.where(F.col("campaign_id").isNotNull()).select(
+        "campaign_id", "user_id", F.lit(0), null_ts, F.lit(0), F.col("checked_at"), F.lit(1)
+    ).toDF(*cols)
+    per_user = (
+        sent.unionAll(clicked)
+        .unionAll(acted)
+        .groupBy("campaign_id", "user_id")
+        .agg(
+            F.max("_log").alias("_log"),
+            F.min("_first_click").alias("_first_click"),
+            F.max("_clicked").alias("_clicked"),
+            F.max("_last_check").alias("_last_check"),
+            F.max("_checked").alias("_checked"),
+        )
+        .where(F.col("_log") == 1)
+    )
+    clicked_flag = F.col("_clicked") == 1
+    checked_flag = F.col("_checked") == 1
+    after_click = clicked_flag & checked_flag & (F.col("_last_check") >= F.col("_first_click"))
+    funnel = per_user.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("recipients"),
+        F.count_if(clicked_flag).alias("clickers"),
+        F.count_if(checked_flag).alias("checkers"),
+        F.count_if(after_click).alias("clicked_then_checked"),
+        F.count_if(checked_flag & ~clicked_flag).alias("checked_without_click"),
+    )
+    return funnel.select(
+        "*",
+        pct("clickers", "recipients").alias("click_rate"),
+        pct("checkers", "recipients").alias("check_rate"),
+    )

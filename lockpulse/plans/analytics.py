@@ -96,3 +96,12 @@ def sent_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return ops.sent_count_reconciliation(
         read_table(spark, root, "notification_campaigns"), read_table(spark, root, "notification_logs")
     )
+
+
+def campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per logged campaign: recipients, clickers, checkers and checks after a click."""
+    return ops.campaign_funnel(
+        read_table(spark, root, "notification_logs"),
+        read_table(spark, root, "notification_clicks"),
+        read_table(spark, root, "battery_check_actions"),
+    )
