@@ -33,3 +33,53 @@ def read_locks(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     if fmt == "parquet":
         return reader.parquet(path)
     raise ValueError(f"unsupported lock export format: {fmt}")
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Scan one stored table from a database over JDBC, typed to the table's schema.
+
+    With ``partition_column`` and bounds, Spark issues ``num_partitions``
+    range queries in parallel instead of one query for the whole table.
+    Column names match regardless of case (databases may upper-case them);
+    a column the database lacks reads as NULL.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        if None in (lower_bound, upper_bound, num_partitions):
+            raise ValueError("a partitioned JDBC read needs lower_bound, upper_bound and num_partitions")
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions))
+        )
+    raw = reader.load()
+    found = {c.lower(): c for c in raw.columns}
+    return raw.select(
+        [
+            (F.col(found[f.name]) if f.name in found else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in TABLES[name].fields
+        ]
+    )
+
+
+def append_jdbc_rows(rows: DataFrame, url: str, name: str, properties: dict[str, str] | None = None) -> None:
+    """Append rows to a database table over JDBC in partitioned bulk inserts (one batch per task)."""
+    columns = [f.name for f in TABLES[name].fields]
+    writer = rows.select(*columns).write.format("jdbc").option("url", url).option("dbtable", name).mode("append")
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()
