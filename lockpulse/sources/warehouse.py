@@ -71,6 +71,11 @@ class _Fs:
     def _path(self, path: str):
         return self._jvm.org.apache.hadoop.fs.Path(path)
 
+    def is_dir(self, path: str) -> bool:
+        p = self._path(path)
+        fs = p.getFileSystem(self._conf)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
     def exists(self, path: str) -> bool:
         p = self._path(path)
         return bool(p.getFileSystem(self._conf).exists(p))
@@ -153,6 +158,10 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def source_is_folder(self, name: str) -> bool:
+        """True when the source table is a folder of part files rather than one file."""
+        return self._fs.is_dir(table_path(self.source, name))
+
     def has_append(self, name: str, tag: str) -> bool:
         return any(e.kind == "append" and e.tag == tag for e in self._entries(name))
 

@@ -146,7 +146,10 @@ def start_check_stream(
 
 def _run(spark: SparkSession, root: str, table: str, label: str, starter) -> Warehouse:
     warehouse = Warehouse.for_run(spark, root, label)
-    capture = read_capture(spark, root, table, f"{table}.parquet")
+    if warehouse.source_is_folder(table):
+        capture = read_capture(spark, f"{root.rstrip('/')}/{table}.parquet", table)
+    else:
+        capture = read_capture(spark, root, table, f"{table}.parquet")
     query = starter(capture, warehouse, f"{warehouse.target}/_checkpoints/{label}")
     query.awaitTermination()
     return warehouse

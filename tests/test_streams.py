@@ -70,3 +70,15 @@ def test_check_stream_matches_batch(spark, sf001, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     quarantined = wh.read_appended("check_quarantine", "stream-")
     assert quarantined.count() == rejects.count()
+
+
+def test_stream_entry_reads_a_table_stored_as_a_folder(spark, sf001, scratch):
+    root = os.path.join(scratch, "tables")
+    for name in ("click_requests", "notification_campaigns", "users"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(os.path.join(root, f"{name}.parquet"))
+    got = capture.stream_clicks(spark, root)
+    want, _ = clicks.ingest_clicks(
+        read_table(spark, sf001, "click_requests"), read_table(spark, sf001, "notification_campaigns"),
+        read_table(spark, sf001, "users"),
+    )
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
