@@ -65,7 +65,12 @@ def update_live_counts(
     tag = f"batch-{batch_id}"
     schema = _counts_schema(count_col, unique_col)
     batch_pairs = rows.select("campaign_id", "user_id").where(F.col("campaign_id").isNotNull()).distinct()
-    seen = warehouse.read_appended(pairs_name, "batch-", PAIRS_SCHEMA, exclude_tag=tag)
+    # Campaigns in one batch are few (ids are checked against the campaign table). Pairs are stored sorted
+    # by campaign, so this filter reaches the Parquet scan and skips row groups of other campaigns.
+    present = [r.campaign_id for r in batch_pairs.select("campaign_id").distinct().limit(100_000).collect()]
+    seen = warehouse.read_appended(pairs_name, "batch-", PAIRS_SCHEMA, exclude_tag=tag).where(
+        F.col("campaign_id").isin(present)
+    )
     new_pairs = batch_pairs.join(seen, ["campaign_id", "user_id"], "left_anti")
     events = rows.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("_events")
@@ -84,7 +89,7 @@ def update_live_counts(
             (F.coalesce(unique_col, zero) + F.coalesce("_new", zero)).alias(unique_col),
         )
     )
-    warehouse.append(pairs_name, new_pairs, tag, schema=PAIRS_SCHEMA)
+    warehouse.append(pairs_name, new_pairs.sortWithinPartitions("campaign_id", "user_id"), tag, schema=PAIRS_SCHEMA)
     warehouse.publish(name, totals, batch_id)
 
 
