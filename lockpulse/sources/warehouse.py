@@ -180,6 +180,15 @@ class Warehouse:
         columns = [f.name for f in (schema or TABLES[name]).fields]
         rows.select(*columns).write.mode("overwrite").parquet(self._next_path(name, "snapshot"))
 
+    def compact(self, name: str) -> None:
+        """Fold the table's appends into one new snapshot.
+
+        Streams add one append per micro-batch; compacting keeps reads from
+        listing ever more folders. Tags of folded appends stay recognised, so
+        replays after a compaction still write nothing twice.
+        """
+        self.replace(name, self.read(name))
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a job result (report, findings) as a new folder and read it back.
 

@@ -48,6 +48,20 @@ def test_warehouse_append_is_idempotent_and_snapshots_replace(spark, scratch):
     assert sorted(r.status for r in wh.read("notification_campaigns").collect()) == ["pending", "running"]
 
 
+def test_compaction_keeps_rows_and_tags(spark, scratch):
+    src = _source_with(spark, os.path.join(scratch, "src"), {"notification_campaigns": fx.campaigns(spark)})
+    wh = Warehouse(spark, src, os.path.join(scratch, "out"))
+    for i in range(3):
+        row = delivery.campaign_row(spark, f"eeeeeeee-0000-4000-8000-00000000000{i}", fx.ts(2024, 2, 1), 30, "running")
+        wh.append("notification_campaigns", row, f"batch-{i}")
+    before = wh.read("notification_campaigns")
+    wh.compact("notification_campaigns")
+    after = wh.read("notification_campaigns")
+    assert after.count() == 7 and before.exceptAll(after).count() == 0
+    assert not wh.append("notification_campaigns", row, "batch-2")
+    assert wh.read("notification_campaigns").count() == 7
+
+
 def test_run_campaign_sends_each_message_once(spark, scratch):
     src = _source_with(spark, os.path.join(scratch, "src"), {"lock_user_mapping": fx.mapping(spark)})
     wh = Warehouse(spark, src, os.path.join(scratch, "out"))
