@@ -19,7 +19,6 @@ from lockpulse.functions.rates import (
     mean_hundredths,
     mean_of_hundredths,
     pct,
-    pct_hundredths,
     rate_to_hundredths,
 )
 from lockpulse.functions.timefmt import utc_week_start
@@ -88,14 +87,19 @@ def campaign_effectiveness(campaigns: DataFrame, clicks: DataFrame, actions: Dat
     )
 
 
-def list_campaigns(effectiveness: DataFrame) -> DataFrame:
+def list_campaigns(effectiveness: DataFrame, campaign_id: str | None = None) -> DataFrame:
     """Effectiveness rows numbered newest first (NULL created_at first, ties by id).
 
+    With ``campaign_id`` only that campaign is listed (the id matches exactly);
+    Catalyst pushes the filter below the aggregations into the scans.
+
     The ordinal is a global row number over one row per campaign: a small
     dimension that grows by one row per weekly run, never a fact table.
     """
     from lockpulse.functions.ordinal import with_ordinal
 
+    if campaign_id is not None:
+        effectiveness = effectiveness.where(F.col("campaign_id") == F.lit(campaign_id))
     ordered = with_ordinal(
         effectiveness,
         [F.col("created_at").desc_nulls_first(), F.col("campaign_id").asc_nulls_last()],

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lockpulse.operators import analytics as ops
 from lockpulse.functions.timefmt import utc_date_text
 from lockpulse.settings import RunSettings
+from lockpulse.sources.sinks import JSON_OPTIONS, export_json
 from lockpulse.sources.warehouse import Warehouse
 
 VALUE_TYPE = "decimal(38,2)"
@@ -67,13 +68,6 @@ def analytics_report(spark: SparkSession, root: str) -> DataFrame:
     return analytics_report_job(Warehouse.for_run(spark, root, "analytics-report"), RunSettings.from_conf(spark))
 
 
-JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'",
-    "timeZone": "UTC",
-}
-
-
 def effectiveness_json(effectiveness: DataFrame) -> DataFrame:
     """(campaign_id, json): one JSON object per campaign with its twelve fields in order, NULLs kept."""
     return effectiveness.select(
@@ -87,7 +81,7 @@ def export_effectiveness_json_job(warehouse: Warehouse, out_path: str) -> DataFr
         warehouse.read("notification_campaigns"), warehouse.read("notification_clicks"),
         warehouse.read("battery_check_actions"),
     )
-    effectiveness.select(*ops.EFFECTIVENESS_COLUMNS).write.mode("overwrite").options(**JSON_OPTIONS).json(out_path)
+    export_json(effectiveness.select(*ops.EFFECTIVENESS_COLUMNS), out_path, mode="overwrite")
     exported = warehouse.spark.read.text(out_path).select(F.col("value").alias("json"))
     return exported.select(F.get_json_object("json", "$.campaign_id").alias("campaign_id"), "json")
 

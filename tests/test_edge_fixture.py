@@ -113,3 +113,8 @@ def test_build_messages(spark):
     assert (row.android_priority, row.android_icon, row.android_color, row.apns_badge, row.apns_sound) == (
         "high", "battery_alert", "#FF6B35", 1, "default",
     )
+
+
+def test_list_campaigns_id_filter(spark):
+    got = [(r.ordinal, r.campaign_id) for r in an.list_campaigns(_effectiveness(spark), fx.B).collect()]
+    assert got == [(1, fx.B)]

@@ -1,8 +1,6 @@
 """Jobs that write: versioned tables, reruns, campaign runs, erasure."""
 
 import os
-import shutil
-import tempfile
 
 import pandas as pd
 import pytest
