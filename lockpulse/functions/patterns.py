@@ -73,7 +73,7 @@ def parse_check_time(col: Column) -> Column:
     dates give NULL. The zone is always explicit, so the session time zone
     never changes the result.
     """
-    text = F.trim(col)
+    text = F.regexp_replace(col, r"^\s+|\s+\z", "")
     as_datetime = F.when(text.rlike(ISO_DATE_RE), F.concat(text, F.lit("T00:00:00Z"))).when(
         text.rlike(ISO_DATETIME_RE), text
     )

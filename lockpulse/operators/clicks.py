@@ -24,8 +24,11 @@ def parse_click_path(path):
     no_query = F.substring_index(path, "?", 1)
     stripped = F.regexp_replace(no_query, "/\\z", "")
     shaped = stripped.rlike(_PATH_RE)
-    campaign_seg = F.call_function("try_url_decode", F.regexp_extract(stripped, _PATH_RE, 1))
-    user_seg = F.call_function("try_url_decode", F.regexp_extract(stripped, _PATH_RE, 2))
+    raw_campaign = F.regexp_extract(stripped, _PATH_RE, 1)
+    raw_user = F.regexp_extract(stripped, _PATH_RE, 2)
+    # A segment with a malformed escape ('%zz') is kept as written rather than dropped.
+    campaign_seg = F.coalesce(F.call_function("try_url_decode", raw_campaign), raw_campaign)
+    user_seg = F.coalesce(F.call_function("try_url_decode", raw_user), raw_user)
     digits = F.regexp_extract(user_seg, r"^([0-9]+)", 1)
     campaign = F.when(shaped & campaign_seg.rlike(UUID_RE), F.lower(campaign_seg))
     has_digits = shaped & user_seg.isNotNull() & (digits != "")

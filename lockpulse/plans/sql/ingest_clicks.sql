@@ -5,8 +5,8 @@ WITH r AS (
   SELECT *, regexp_replace(split_part(path, '?', 1), '/$', '') AS stripped FROM r
 ), s AS (
   SELECT *, regexp_full_match(stripped, '/track-click/[^/]*/[^/]*') AS shaped,
-         try(url_decode(regexp_extract(stripped, '^/track-click/([^/]*)/([^/]*)$', 1))) AS cseg,
-         try(url_decode(regexp_extract(stripped, '^/track-click/([^/]*)/([^/]*)$', 2))) AS useg
+         coalesce(try(url_decode(regexp_extract(stripped, '^/track-click/([^/]*)/([^/]*)$', 1))), regexp_extract(stripped, '^/track-click/([^/]*)/([^/]*)$', 1)) AS cseg,
+         coalesce(try(url_decode(regexp_extract(stripped, '^/track-click/([^/]*)/([^/]*)$', 2))), regexp_extract(stripped, '^/track-click/([^/]*)/([^/]*)$', 2)) AS useg
   FROM p
 ), v AS (
   SELECT *,

@@ -131,6 +131,7 @@ def test_click_paths(spark):
         (11, f"/track-click/{cid}/777", None, "r", "unknown_user", None),
         (12, f"/other/{cid}/12", None, "r", "bad_path", None),
         (13, "/track-click/00000000-0000-4000-8000-000000000000/abc", None, "r", "bad_path", None),
+        (14, f"/track-click/{cid}/12%zz", None, "r", None, ("12", "r")),
     ]
     rows = [(rid, path, xff, remote, "ua", dt.datetime(2026, 2, 2)) for rid, path, xff, remote, _, _ in cases]
     rows.append(rows[1])  # a captured copy

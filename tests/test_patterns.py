@@ -31,6 +31,7 @@ def test_parse_check_time(spark):
         ("2026-01-31 12:00:00Z", None),
         ("2026-01-31T12:00:00", None),
         ("2126-01-31T12:00:00Z", _utc(2126, 1, 31, 12)),
+        ("\t2026-01-27\n", _utc(2026, 1, 27)),
     ]
     df = spark.createDataFrame(cases, "s string, want timestamp")
     for row in df.select("s", "want", parse_check_time(F.col("s")).alias("got")).collect():
