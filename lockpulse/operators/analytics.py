@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockpulse.functions.rates import (
@@ -419,3 +419,43 @@ def campaign_funnel(logs: DataFrame, clicks: DataFrame, actions: DataFrame) -> D
         pct("clickers", "recipients").alias("click_rate"),
         pct("checkers", "recipients").alias("check_rate"),
     )
+
+
+def repeat_reminders(logs: DataFrame, actions: DataFrame) -> DataFrame:
+    """(user, lock) pairs reminded again with no battery check since the previous reminder.
+
+    Sends (log rows with a send time) and checks (actions with a check time)
+    of each (user, lock) are ordered in one window; a send is an unheeded
+    repeat when an earlier send exists and no check falls after that earlier
+    send and at or before this one. One row per pair with at least one
+    unheeded repeat: reminders (all sends), repeats_without_check, and the
+    first and last send times. The window is partitioned by (user, lock), so
+    a user with many locks is spread over many tasks; a single lock receives
+    at most one reminder per campaign.
+    """
+    sends = logs.where(F.col("sent_at").isNotNull()).select(
+        "user_id", "lock_id", F.col("sent_at").alias("_t"), F.lit(1).alias("_send")
+    )
+    checks = actions.where(F.col("checked_at").isNotNull()).select(
+        "user_id", "lock_id", F.col("checked_at").alias("_t"), F.lit(0).alias("_send")
+    )
+    order = Window.partitionBy("user_id", "lock_id").orderBy("_t", "_send")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    events = sends.unionByName(checks).select(
+        "*",
+        F.max(F.when(F.col("_send") == 0, F.col("_t"))).over(upto).alias("_last_check"),
+        F.max(F.when(F.col("_send") == 1, F.col("_t"))).over(before).alias("_prev_send"),
+    )
+    unheeded = (
+        (F.col("_send") == 1)
+        & F.col("_prev_send").isNotNull()
+        & (F.col("_last_check").isNull() | (F.col("_last_check") < F.col("_prev_send")))
+    )
+    per_pair = events.where(F.col("_send") == 1).groupBy("user_id", "lock_id").agg(
+        F.count(F.lit(1)).alias("reminders"),
+        F.count_if(unheeded).alias("repeats_without_check"),
+        F.min("_t").alias("first_sent"),
+        F.max("_t").alias("last_sent"),
+    )
+    return per_pair.where(F.col("repeats_without_check") > 0)

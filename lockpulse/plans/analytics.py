@@ -105,3 +105,8 @@ def campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "notification_clicks"),
         read_table(spark, root, "battery_check_actions"),
     )
+
+
+def repeat_reminders(spark: SparkSession, root: str) -> DataFrame:
+    """(user, lock) pairs reminded again without a battery check since the previous reminder."""
+    return ops.repeat_reminders(read_table(spark, root, "notification_logs"), read_table(spark, root, "battery_check_actions"))
