@@ -24,7 +24,7 @@ JOBS = {
     **{name: getattr(analytics, name) for name in (
         "click_stats", "action_stats", "campaign_effectiveness", "list_campaigns", "weekly_trends",
         "weekly_summary", "user_engagement", "engagement_summary", "response_times", "campaign_overview",
-        "response_overview", "approx_campaign_reach", "sent_count_reconciliation", "campaign_funnel", "repeat_reminders",
+        "response_overview", "approx_campaign_reach", "sent_count_reconciliation", "campaign_funnel", "repeat_reminders", "token_churn",
     )},
     **{name: getattr(attribution, name) for name in (
         "validate_checks", "latest_notification", "rejected_checks", "attribute_checks", "retry_unattributed_checks",

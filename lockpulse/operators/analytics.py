@@ -459,3 +459,33 @@ def repeat_reminders(logs: DataFrame, actions: DataFrame) -> DataFrame:
         F.max("_t").alias("last_sent"),
     )
     return per_pair.where(F.col("repeats_without_check") > 0)
+
+
+def token_churn(logs: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per campaign: send-log rows whose token differs from the current mapping token.
+
+    The current token of a (lock, user) pair is that of its mapping row with
+    the latest updated_at (ties: highest mapping_id), found with a window
+    partitioned by the pair, which holds only a few rows. Log rows whose
+    pair has no mapping are counted as unmapped. Columns: campaign_id,
+    logged_rows, stale_token_rows, unmapped_rows, users_with_stale_token.
+    """
+    latest = Window.partitionBy("lock_id", "user_id").orderBy(
+        F.col("updated_at").desc_nulls_last(), F.col("mapping_id").desc_nulls_last()
+    )
+    current = (
+        mapping.select("lock_id", "user_id", "fcm_id", "updated_at", "mapping_id")
+        .withColumn("_rank", F.row_number().over(latest))
+        .where(F.col("_rank") == 1)
+        .select("lock_id", "user_id", F.col("fcm_id").alias("_current"), F.lit(True).alias("_mapped"))
+    )
+    joined = logs.where(F.col("campaign_id").isNotNull()).select("campaign_id", "user_id", "lock_id", "fcm_id").join(
+        current, ["lock_id", "user_id"], "left"
+    )
+    stale = F.col("_mapped").isNotNull() & ~F.col("fcm_id").eqNullSafe(F.col("_current"))
+    return joined.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("logged_rows"),
+        F.count_if(stale).alias("stale_token_rows"),
+        F.count_if(F.col("_mapped").isNull()).alias("unmapped_rows"),
+        F.countDistinct(F.when(stale, F.col("user_id"))).alias("users_with_stale_token"),
+    )

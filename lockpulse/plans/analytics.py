@@ -110,3 +110,8 @@ def campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
 def repeat_reminders(spark: SparkSession, root: str) -> DataFrame:
     """(user, lock) pairs reminded again without a battery check since the previous reminder."""
     return ops.repeat_reminders(read_table(spark, root, "notification_logs"), read_table(spark, root, "battery_check_actions"))
+
+
+def token_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign, send-log rows whose push token is no longer the mapping's current token."""
+    return ops.token_churn(read_table(spark, root, "notification_logs"), read_table(spark, root, "lock_user_mapping"))
