@@ -40,13 +40,17 @@ def validate_checks(requests: DataFrame) -> DataFrame:
     return parsed.select("request_id", "campaign_id", "user_id", "lock_id", "reject_reason", "received_at")
 
 
-def latest_send(requests: DataFrame, sends: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+def latest_send(requests: DataFrame, sends: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """For each request, the greatest sent_at of its key with sent_at <= received_at, else NULL.
 
     ``requests``: request_id, campaign_id, user_id, lock_id, received_at.
     ``sends``: campaign_id, user_id, lock_id, sent_at (status ignored, NULL
     times skipped). Campaign ids compare case-insensitively.
     Returns the request columns plus ``sent_at``.
+
+    ``bucket_seconds`` sets how finely a key's timeline is cut: each (key,
+    hour) by default is one window partition, and the summary carried across
+    buckets has at most one row per (key, bucket) holding a send.
     """
     def bucket(ts: str):
         return F.floor(F.unix_seconds(F.col(ts)) / F.lit(bucket_seconds)).cast("bigint")
