@@ -157,3 +157,19 @@ def test_repeated_mapping_pair_is_two_messages(spark, scratch):
     assert (closed.total_sent, closed.total_failed) == (4, 0)
     logs = wh.read("notification_logs").where(F.col("campaign_id") == fx.D)
     assert logs.count() == 4 and logs.select("id").distinct().count() == 4
+
+
+def test_record_deliveries_rerun_logs_nothing_twice(spark, sf001, scratch):
+    wh = Warehouse(spark, sf001, os.path.join(scratch, "out"))
+    outcomes = read_table(spark, sf001, "send_outcomes")
+    settings = RunSettings()
+    first = {r.campaign_id: r for r in campaign_jobs.record_deliveries_job(wh, outcomes, settings).collect()}
+    logs_after_first = wh.read("notification_logs").count()
+    successes = outcomes.where(F.col("success")).count()
+    assert logs_after_first == read_table(spark, sf001, "notification_logs").count() + successes
+    for row in first.values():
+        assert row.status == "completed" and row.logged_rows >= row.total_sent
+    campaign_jobs.record_deliveries_job(wh, outcomes, settings)
+    assert wh.read("notification_logs").count() == logs_after_first
+    closed = wh.read("notification_campaigns").where(F.col("campaign_id").isin(list(first))).collect()
+    assert all(r.status == "completed" and r.total_sent == first[r.campaign_id].total_sent for r in closed)
