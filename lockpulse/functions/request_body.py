@@ -1,4 +1,4 @@
-"""Validation of battery-check request bodies as column expressions.
+"""Validation of battery-check request bodies as staged JVM-side projections.
 
 A body is parsed once into a VARIANT, which keeps each value's JSON type, so
 the rules can tell the number 12 from the string "12" and ``false`` from

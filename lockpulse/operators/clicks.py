@@ -15,11 +15,13 @@ _PATH_RE = r"^/track-click/([^/]*)/([^/]*)\z"
 
 
 def parse_click_path(path):
-    """(campaign_id, user_id) from '/track-click/{campaign}/{user}', NULL where unreadable.
+    """Column expressions (campaign_id, has_user_digits, user_id) for a '/track-click/{campaign}/{user}' path.
 
     Anything from '?' is dropped, then one trailing '/'; segments are
     percent-decoded; the campaign must be a UUID (returned lower-case) and
-    the user is the leading run of ASCII digits ('12abc' gives 12).
+    the user is the leading run of ASCII digits ('12abc' gives 12). The
+    campaign is NULL when unreadable; user_id is NULL when there are no
+    digits or they overflow 64 bits (which then reads as an unknown user).
     """
     no_query = F.substring_index(path, "?", 1)
     stripped = F.regexp_replace(no_query, "/\\z", "")
