@@ -5,6 +5,7 @@ A table written by jobs is a folder of numbered entries::
 
     <target>/<table>/000001-snapshot/        full new version of the table
     <target>/<table>/000002-append-<tag>/    rows added after that version
+    <target>/<table>/000003-erase-<tag>/     keys whose earlier rows are removed
 
 Reading a table takes the newest committed snapshot (or, before any, the
 read-only source table) plus every later append. An append carries a tag,
@@ -21,11 +22,12 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lockpulse.sources.schemas import TABLES
 from lockpulse.sources.tables import table_path
 
-_ENTRY = re.compile(r"^(\d{6})-(snapshot|append-(.+))$")
+_ENTRY = re.compile(r"^(\d{6})-(snapshot|append-(.+)|erase-(.+))$")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -120,8 +122,12 @@ class Warehouse:
             path = f"{folder}/{child}"
             if not self._fs.exists(f"{path}/_SUCCESS"):
                 continue
-            kind = "snapshot" if m.group(2) == "snapshot" else "append"
-            found.append(_Entry(int(m.group(1)), kind, m.group(3), path))
+            if m.group(2) == "snapshot":
+                found.append(_Entry(int(m.group(1)), "snapshot", None, path))
+            elif m.group(3) is not None:
+                found.append(_Entry(int(m.group(1)), "append", m.group(3), path))
+            else:
+                found.append(_Entry(int(m.group(1)), "erase", m.group(4), path))
         return sorted(found, key=lambda e: e.seq)
 
     def _next_path(self, name: str, suffix: str) -> str:
@@ -141,9 +147,22 @@ class Warehouse:
             base = self.spark.read.schema(schema).parquet(table_path(self.source, name))
         else:
             base = self.spark.createDataFrame([], schema)
-        appends = [e.path for e in entries if e.kind == "append" and e.seq > start]
-        if appends:
-            base = base.unionByName(self.spark.read.schema(schema).parquet(*appends))
+        later = [e for e in entries if e.seq > start]
+        if not any(e.kind == "erase" for e in later):
+            appends = [e.path for e in later if e.kind == "append"]
+            if appends:
+                base = base.unionByName(self.spark.read.schema(schema).parquet(*appends))
+            return base
+        # An erase removes matching rows written before it, so entries are applied in order.
+        for entry in later:
+            if entry.kind == "append":
+                base = base.unionByName(self.spark.read.schema(schema).parquet(entry.path))
+            else:
+                keys = self.spark.read.parquet(entry.path)
+                column = keys.columns[0]
+                base = base.join(keys.where(F.col(column).isNotNull()).distinct(), column, "left_anti").select(
+                    *schema.fieldNames()
+                )
         return base
 
     def read_appended(self, name: str, tag_prefix: str, schema=None, exclude_tag: str | None = None) -> DataFrame:
@@ -175,6 +194,23 @@ class Warehouse:
         rows.select(*columns).write.mode("overwrite").parquet(self._next_path(name, f"append-{tag}"))
         return True
 
+    def erase(self, name: str, keys: DataFrame, tag: str) -> bool:
+        """Remove, on read, every earlier row whose key equals one of ``keys`` (a one-column frame).
+
+        Nothing is rewritten: the keys are stored as a small entry and reads
+        apply them with an anti-join (broadcast when their measured size
+        allows). The next :meth:`compact` writes the table without those
+        rows. Returns False when the tag was already committed.
+        """
+        if not re.fullmatch(r"[A-Za-z0-9_.=-]+", tag):
+            raise ValueError(f"erase tag must be a plain token: {tag!r}")
+        if len(keys.columns) != 1:
+            raise ValueError("erase keys must be a single column named like the table's key column")
+        if any(e.kind == "erase" and e.tag == tag for e in self._entries(name)):
+            return False
+        keys.write.mode("overwrite").parquet(self._next_path(name, f"erase-{tag}"))
+        return True
+
     def replace(self, name: str, rows: DataFrame, schema=None) -> None:
         """Write a full new version; earlier versions stay untouched on disk."""
         columns = [f.name for f in (schema or TABLES[name]).fields]
