@@ -63,3 +63,20 @@ def test_user_with_only_campaignless_sends_has_zero_campaigns(spark):
     row = analytics.user_engagement(logs, clicks, actions).where(F.col("user_id") == 106).first()
     assert (row.campaigns_received, row.campaigns_clicked, row.campaigns_acted_upon) == (0, 0, 0)
     assert row.last_notification_received == dt.datetime(2024, 1, 20) and row.last_click is None
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    from lockpulse.operators.integrity import with_defaults
+
+    as_of = dt.datetime(2024, 1, 31, 12, tzinfo=dt.timezone.utc)
+    incoming = spark.createDataFrame(
+        [(fx.A, "battery_reminder", 30, None)], "campaign_id string, campaign_type string, threshold_days int, status string"
+    )
+    row = with_defaults(incoming, "notification_campaigns", as_of).first()
+    assert (row.total_sent, row.total_failed, row.status, row.completed_at) == (0, 0, None, None)
+    assert row.created_at == dt.datetime(2024, 1, 31, 12)
+    logs = spark.createDataFrame([(fx.A, 101, 1, "t")], "campaign_id string, user_id bigint, lock_id bigint, fcm_id string")
+    filled = with_defaults(logs, "notification_logs", as_of)
+    first, again = filled.first(), with_defaults(logs, "notification_logs", as_of).first()
+    assert first.status == "sent" and first.sent_at == dt.datetime(2024, 1, 31, 12) and first.id == again.id
+    assert [(f.name, f.dataType) for f in filled.schema] == [(f.name, f.dataType) for f in schemas.NOTIFICATION_LOGS]
