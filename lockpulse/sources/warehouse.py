@@ -34,13 +34,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
 
     Uses the checkpoint folder the session names (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``). Only when none is set, as in local
-    tests, a fresh folder is made and registered.
+    ``SparkContext.setCheckpointDir``). Only a local-mode session without one
+    (development, tests) gets a fresh temporary folder; on a cluster a
+    machine-local folder would not be shared, so the job refuses to start.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if found:
         return found.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs write versions and checkpoints there")
     local = tempfile.mkdtemp(prefix="lockpulse-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
