@@ -118,3 +118,18 @@ def test_build_messages(spark):
 def test_list_campaigns_id_filter(spark):
     got = [(r.ordinal, r.campaign_id) for r in an.list_campaigns(_effectiveness(spark), fx.B).collect()]
     assert got == [(1, fx.B)]
+
+
+def test_weeks_do_not_depend_on_session_time_zone(spark):
+    def weeks():
+        trends = an.weekly_trends(_effectiveness(spark), SETTINGS.lookback_start)
+        return sorted(tuple(r) for r in trends.select(F.unix_micros("week_start"), "campaigns_count", "total_sent").collect())
+
+    utc = weeks()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        shifted = weeks()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert shifted == utc and len(utc) == 2
