@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def saved(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a checkpoint in the folder that all executors share."""
-    from lockpulse.llm.scratch import ready
-
-    ready(df.sparkSession)
-    return df.checkpoint()
+from lockpulse.llm.scratch import written
 
 
 def _to_least(links: DataFrame, kept: Column) -> DataFrame:
@@ -28,7 +22,7 @@ def components(links: DataFrame) -> DataFrame:
     its lesser ones, until the links form one star for each component; the number of rounds grows with the
     logarithm of the longest chain. A node with very many links is only ever aggregated or joined, never gathered.
     """
-    links = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     mark = lambda df: tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
     before = mark(links)
     while before[0]:
@@ -36,7 +30,7 @@ def components(links: DataFrame) -> DataFrame:
         large = _to_least(both, F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         small = _to_least(large, F.lit(True))
         tied = small.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
-        links = saved(tied.unionByName(small.select("a", F.col("least").alias("b"))).distinct())
+        links = written(tied.unionByName(small.select("a", F.col("least").alias("b"))).distinct())
         after = mark(links)
         if after == before:
             break

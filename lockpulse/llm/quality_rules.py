@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lockpulse.llm.components import saved
+from lockpulse.llm.scratch import written
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -148,7 +148,7 @@ def judge(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     form one of their own. A key labelled more than once counts as often as it is labelled.
     """
     named = df.select(key, F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("_stratum"), F.col(text).alias("_text"))
-    counts = saved(text_counts(named, "_text", [key, "_stratum"]))
+    counts = written(text_counts(named, "_text", [key, "_stratum"]))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     known = counts.where(~failed).join(labels.select(key, (F.col(good) > 0).alias("_good")), key)
     cutoffs = safe_cutoffs(known, "_stratum", F.col("_good"), risk)

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Whether a query's shuffle files are deleted when it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def ready(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, or one of this machine's own in local mode if none is set."""
@@ -23,8 +26,18 @@ def ready(spark: SparkSession) -> str:
     return folder
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write a table under a new name in the shared folder and read it again."""
-    path = f"{ready(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def written(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write a table under a new name in the shared folder and read it again.
+
+    What follows then no longer depends on the executors that made it, and the shuffle files that led to it go at
+    once, so that a job of several steps needs disk only for its largest one.
+    """
+    spark = df.sparkSession
+    path = f"{ready(spark)}/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(CLEANUP, None)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(CLEANUP) if before is None else spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

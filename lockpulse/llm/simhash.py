@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from lockpulse.llm.components import components, saved
+from lockpulse.llm.components import components
+from lockpulse.llm.scratch import written
 from lockpulse.llm.texts import map_texts
 
 BITS = 64
@@ -192,8 +193,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     Documents without words share the fingerprint 0 and are linked like any others. Repeated rows stay. Copies cost
     nothing extra: only distinct fingerprints are compared.
     """
-    marked = saved(with_fingerprint(df, text, shingle, keep=[key]))
-    distinct = saved(marked.groupBy("fingerprint").agg(F.min(key).alias("_first")))
+    marked = written(with_fingerprint(df, text, shingle, keep=[key]))
+    distinct = written(marked.groupBy("fingerprint").agg(F.min(key).alias("_first")))
     values = distinct.select("fingerprint")
     groups = plan_groups(values, distance)
     if not groups:

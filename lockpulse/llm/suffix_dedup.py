@@ -2,7 +2,7 @@
 
 Sorting all suffixes of a corpus would bring equal passages together, but a suffix for each byte is far too many. It
 is enough to sort suffixes at anchors: an anchor is the place within a window's first bytes whose hash is least, so
-two equal windows have their anchors at the same place, and one anchor serves some thirty windows. A suffix stands
+two equal windows have their anchors at the same place, and one anchor serves some twenty-five windows. A suffix stands
 in the sort by two tokens: the hash of the bytes right after its anchor, which equal windows share, and the hash of
 all bytes of all windows that it serves. Two rounds of sorting settle every window:
 
@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
 
-from lockpulse.llm.components import saved
+from lockpulse.llm.scratch import written
 from lockpulse.llm.texts import map_texts, slices
 
 WINDOW = 100
 #: An anchor is sought among this many places at the start of a window; the bytes after it belong to every such window.
-PLACES = 64
+PLACES = 50
 SHARED = WINDOW - PLACES + 1
 LIMIT = 1 << 20
 RECORD = StructType([StructField("a", LongType()), StructField("b", LongType()), StructField("doc", LongType()), StructField("start", IntegerType()), StructField("end", IntegerType())])
@@ -221,10 +221,10 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             for part in slices(batch, "bytes", LIMIT):
                 yield batch_of(windows(part.column("bytes").to_pylist(), part.column("doc").to_numpy(), part.column("spans").to_pylist()), RECORD)
 
-    settled = saved(sorted_buckets(documents.mapInArrow(cut, RECORD), settle_suffixes, SETTLED))
+    settled = written(sorted_buckets(documents.mapInArrow(cut, RECORD), settle_suffixes, SETTLED))
     unsure = spans_by_document(settled.where("not copied"))
     compared = sorted_buckets(documents.join(unsure, "doc").select("doc", "bytes", "spans").mapInArrow(expand, RECORD), settle_windows, JUDGED)
-    copies = across_boundaries(saved(compared)).select("doc", "start", "end").unionByName(settled.where("copied").select("doc", "start", "end"))
+    copies = across_boundaries(written(compared)).select("doc", "start", "end").unionByName(settled.where("copied").select("doc", "start", "end"))
     return spans_by_document(copies)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lockpulse.llm.components import saved
+from lockpulse.llm.scratch import written
 
 WOMEN = "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|Signora"
 MEN = "Mr|Herr|Señor|Monsieur|Signor"
@@ -107,7 +107,7 @@ def occurring(df: DataFrame, text: str, *more: str) -> DataFrame:
 
 def redrawn(df: DataFrame, text: str, secret: str) -> DataFrame:
     """The entities whose first surrogate is taken, with the ``attempt`` that gives them one of their own."""
-    real = saved(occurring(df, text).distinct())
+    real = written(occurring(df, text).distinct())
     drawn = real.withColumn("attempt", F.lit(0))
     taken = real.select("kind", F.col("key").alias("new"), F.lit(True).alias("is_real"))
     while True:
@@ -118,7 +118,7 @@ def redrawn(df: DataFrame, text: str, secret: str) -> DataFrame:
         clash = F.col("is_real").isNotNull() | (F.col("owner.key") != F.col("key"))
         # a one-letter name or the like may have no free surrogate of its form
         clash = clash & (F.col("attempt") < 64)
-        judged = saved(judged.select("kind", "key", "attempt", clash.alias("clash")))
+        judged = written(judged.select("kind", "key", "attempt", clash.alias("clash")))
         if judged.where("clash").isEmpty():
             return judged.where("attempt > 0").select("kind", "key", "attempt")
         drawn = judged.select("kind", "key", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
