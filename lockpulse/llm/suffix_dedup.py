@@ -33,7 +33,7 @@ WINDOW = 100
 #: An anchor is sought among this many places at the start of a window; the bytes after it belong to every such window.
 PLACES = 50
 SHARED = WINDOW - PLACES + 1
-LIMIT = 1 << 20
+LIMIT = 1 << 18
 RECORD = StructType([StructField("a", LongType()), StructField("b", LongType()), StructField("doc", LongType()), StructField("start", IntegerType()), StructField("end", IntegerType())])
 SPANS = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))
 
