@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lockpulse.sources.warehouse import materialize
+
 
 def with_ordinal(
     df: DataFrame,
@@ -34,7 +36,9 @@ def with_ordinal(
     groups = list(partition_by)
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     shuffled = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
-    ranged = (
+    # Stored once: range bounds are sampled anew each time a plan runs, so counting and numbering must read
+    # the same partitions from one copy.
+    ranged = materialize(
         shuffled.sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())

@@ -450,7 +450,7 @@ def repeat_reminders(logs: DataFrame, actions: DataFrame) -> DataFrame:
     unheeded = (
         (F.col("_send") == 1)
         & F.col("_prev_send").isNotNull()
-        & (F.col("_last_check").isNull() | (F.col("_last_check") < F.col("_prev_send")))
+        & (F.col("_last_check").isNull() | (F.col("_last_check") <= F.col("_prev_send")))
     )
     per_pair = events.where(F.col("_send") == 1).groupBy("user_id", "lock_id").agg(
         F.count(F.lit(1)).alias("reminders"),

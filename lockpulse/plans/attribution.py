@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,22 +26,17 @@ def rejected_checks(spark: SparkSession, root: str) -> DataFrame:
     return rejects
 
 
-def _tag(prefix: str, *parts: str) -> str:
-    return prefix + "-" + hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
 def attribute_checks_job(warehouse: Warehouse) -> DataFrame:
     """Attribute the captured checks; append actions and quarantine rejects; return the actions.
 
-    Both appends carry a tag derived from the capture being processed, so a
-    rerun over the same capture writes nothing twice.
+    Requests that an earlier run has stored are left out, so the job can be
+    run again whenever the capture has grown.
     """
     requests = read_table(warehouse.spark, warehouse.source, "check_requests")
     actions, rejects = ops.attribute_checks(requests, warehouse.read("notification_logs"))
-    tag = _tag("checks", warehouse.source)
     stored = warehouse.save("attributed_checks", actions)
-    warehouse.append("battery_check_actions", stored, tag)
-    warehouse.append("check_quarantine", rejects, tag)
+    warehouse.append_new("battery_check_actions", stored, "id", "checks-", ("retry-",))
+    warehouse.append_new("check_quarantine", rejects, "request_id", "checks-")
     return stored
 
 
@@ -61,7 +54,7 @@ def retry_unattributed_checks_job(warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     requests = read_table(spark, warehouse.source, "check_requests")
     logs = warehouse.read("notification_logs")
-    if not warehouse.has_append("check_quarantine", _tag("checks", warehouse.source)):
+    if not warehouse.has_append("check_quarantine", prefix="checks-"):
         attribute_checks_job(warehouse)
     quarantine = warehouse.read("check_quarantine")
     waiting = quarantine.where(F.col("reject_reason") == ops.NOT_FOUND).select("request_id").distinct()
@@ -71,7 +64,7 @@ def retry_unattributed_checks_job(warehouse: Warehouse) -> DataFrame:
     )
     actions, _ = ops.attribute(retried, sends)
     stored = warehouse.save("retried_checks", actions)
-    warehouse.append("battery_check_actions", stored, _tag("retry", warehouse.source))
+    warehouse.append_new("battery_check_actions", stored, "id", "retry-", ("checks-",))
     remaining = quarantine.join(stored.select(F.col("id").alias("request_id")), "request_id", "left_anti")
     warehouse.replace("check_quarantine", remaining)
     return stored

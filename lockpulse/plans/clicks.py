@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lockpulse.operators import clicks as ops
@@ -24,17 +22,16 @@ def rejected_clicks(spark: SparkSession, root: str) -> DataFrame:
 def ingest_clicks_job(warehouse: Warehouse) -> DataFrame:
     """Ingest the click capture: append accepted clicks, quarantine rejects, return the accepted rows.
 
-    The appends are tagged by the capture processed, so rerunning the job
-    writes nothing twice.
+    Requests that an earlier run has stored are left out, so the job can be
+    run again whenever the capture has grown.
     """
     spark = warehouse.spark
     accepted, rejected = _ingest(
         spark, warehouse.source, warehouse.read("notification_campaigns"), warehouse.read("users")
     )
-    tag = "clicks-" + hashlib.sha1(warehouse.source.encode()).hexdigest()[:16]
     stored = warehouse.save("ingested_clicks", accepted)
-    warehouse.append("notification_clicks", stored, tag)
-    warehouse.append("click_quarantine", rejected, tag)
+    warehouse.append_new("notification_clicks", stored, "id", "clicks-")
+    warehouse.append_new("click_quarantine", rejected, "request_id", "clicks-")
     return stored
 
 

@@ -11,7 +11,7 @@ WITH s AS (
          m.prev_send IS NOT NULL AND NOT EXISTS (
            SELECT 1 FROM battery_check_actions a
            WHERE a.user_id = m.user_id AND a.lock_id = m.lock_id AND a.checked_at IS NOT NULL
-             AND a.checked_at >= m.prev_send AND a.checked_at <= m.sent_at) AS unheeded
+             AND a.checked_at > m.prev_send AND a.checked_at <= m.sent_at) AS unheeded
   FROM marked m
 )
 SELECT user_id, lock_id, CAST(count(*) AS BIGINT) AS reminders,

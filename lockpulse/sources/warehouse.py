@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from lockpulse.sources.schemas import TABLES
 from lockpulse.sources.tables import table_path
 
-_ENTRY = re.compile(r"^(\d{6})-(snapshot|append-(.+)|erase-(.+))$")
+_ENTRY = re.compile(r"^(\d{6,})-(snapshot|append-(.+)|erase-(.+))$")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -184,8 +184,10 @@ class Warehouse:
         """True when the source table is a folder of part files rather than one file."""
         return self._fs.is_dir(table_path(self.source, name))
 
-    def has_append(self, name: str, tag: str) -> bool:
-        return any(e.kind == "append" and e.tag == tag for e in self._entries(name))
+    def has_append(self, name: str, tag: str | None = None, prefix: str | None = None) -> bool:
+        """True when an append has this tag, or one that starts with ``prefix``."""
+        tags = [e.tag for e in self._entries(name) if e.kind == "append"]
+        return tag in tags if prefix is None else any(t.startswith(prefix) for t in tags)
 
     def append(self, name: str, rows: DataFrame, tag: str, schema=None) -> bool:
         """Add rows under a tag; returns False when that tag was already committed."""
@@ -197,6 +199,14 @@ class Warehouse:
         rows.select(*columns).write.mode("overwrite").parquet(self._next_path(name, f"append-{tag}"))
         return True
 
+    def append_new(self, name: str, rows: DataFrame, key: str, prefix: str, also: tuple[str, ...] = ()) -> None:
+        """Add the rows whose ``key`` no append tagged with ``prefix``, or one of ``also``, holds yet."""
+        known = [self.read_appended(name, p).select(key) for p in (prefix, *also)]
+        fresh = rows
+        for keys in known:
+            fresh = fresh.join(keys, key, "left_anti")
+        self.append(name, fresh, prefix + uuid.uuid4().hex[:16])
+
     def erase(self, name: str, keys: DataFrame, tag: str) -> bool:
         """Remove, on read, every earlier row whose key equals one of ``keys`` (a one-column frame).
 
@@ -247,7 +257,7 @@ class Warehouse:
         folder = f"{self.target}/published/{name}"
         versions = []
         for child in self._fs.children(folder):
-            m = re.fullmatch(r"version=(\d{12})", child)
+            m = re.fullmatch(r"version=(\d{12,})", child)
             if m and self._fs.exists(f"{folder}/{child}/_SUCCESS"):
                 versions.append(int(m.group(1)))
         if before is not None:

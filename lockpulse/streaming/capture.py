@@ -20,6 +20,8 @@ Design:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,9 +46,9 @@ def _counts_schema(count_col: str, unique_col: str) -> T.StructType:
     )
 
 
-def read_capture(spark: SparkSession, folder: str, table: str, file_glob: str | None = None) -> DataFrame:
-    """Capture files under ``folder`` as a stream, one file per micro-batch."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", 1)
+def read_capture(spark: SparkSession, folder: str, table: str, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Capture files under ``folder`` as a stream, ``files_per_batch`` of them per micro-batch."""
+    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
@@ -65,12 +67,7 @@ def update_live_counts(
     tag = f"batch-{batch_id}"
     schema = _counts_schema(count_col, unique_col)
     batch_pairs = rows.select("campaign_id", "user_id").where(F.col("campaign_id").isNotNull()).distinct()
-    # Campaigns in one batch are few (ids are checked against the campaign table). Pairs are stored sorted
-    # by campaign, so this filter reaches the Parquet scan and skips row groups of other campaigns.
-    present = [r.campaign_id for r in batch_pairs.select("campaign_id").distinct().limit(100_000).collect()]
-    seen = warehouse.read_appended(pairs_name, "batch-", PAIRS_SCHEMA, exclude_tag=tag).where(
-        F.col("campaign_id").isin(present)
-    )
+    seen = warehouse.read_appended(pairs_name, "batch-", PAIRS_SCHEMA, exclude_tag=tag)
     new_pairs = batch_pairs.join(seen, ["campaign_id", "user_id"], "left_anti")
     events = rows.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("_events")
@@ -100,6 +97,11 @@ def live_counts(warehouse: Warehouse, name: str, count_col: str, unique_col: str
     return found if found is not None else warehouse.spark.createDataFrame([], schema)
 
 
+def _batch_tag(checkpoint: str, batch_id: int) -> str:
+    """Tag of one micro-batch; streams with other checkpoints may write to the same warehouse."""
+    return f"stream-{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}-{batch_id:012d}"
+
+
 def start_click_stream(
     capture: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: dict | None = None, live: bool = True
 ) -> StreamingQuery:
@@ -108,10 +110,11 @@ def start_click_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            batch.count()  # a replayed batch may have nothing left to write, but its state must be committed
             accepted, rejected = clicks.ingest_clicks(
                 batch, warehouse.read("notification_campaigns"), warehouse.read("users")
             )
-            tag = f"stream-{batch_id}"
+            tag = _batch_tag(checkpoint, batch_id)
             warehouse.append("notification_clicks", accepted, tag)
             warehouse.append("click_quarantine", rejected, tag)
             if live:
@@ -133,9 +136,10 @@ def start_check_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            batch.count()  # a replayed batch may have nothing left to write, but its state must be committed
             validated = attribution.validate_checks(batch)
             actions, rejects = attribution.attribute(validated, warehouse.read("notification_logs"))
-            tag = f"stream-{batch_id}"
+            tag = _batch_tag(checkpoint, batch_id)
             warehouse.append("battery_check_actions", actions, tag)
             warehouse.append("check_quarantine", rejects, tag)
             if live:
