@@ -97,6 +97,27 @@ SEND_OUTCOMES = _struct(
     ("sent_at", _TS),
 )
 
+FAILED_SENDS = _struct(
+    ("failure_id", _L),
+    ("campaign_id", _S),
+    ("user_id", _L),
+    ("lock_id", _L),
+    ("fcm_id", _S),
+    ("error", _S),
+    ("failed_at", _TS),
+)
+
+LOCK_CHECK_HISTORY = _struct(("check_id", _L), ("lock_id", _L), ("checked_at", _TS))
+
+RECORDED_DELIVERIES = _struct(
+    ("campaign_id", _S),
+    ("total_sent", _L),
+    ("total_failed", _L),
+    ("logged_rows", _L),
+    ("status", _S),
+    ("completed_at", _TS),
+)
+
 QUARANTINE = _struct(("request_id", _L), ("reject_reason", _S), ("received_at", _TS))
 
 TABLES = {
@@ -110,6 +131,9 @@ TABLES = {
     "click_requests": CLICK_REQUESTS,
     "check_requests": CHECK_REQUESTS,
     "send_outcomes": SEND_OUTCOMES,
+    "failed_sends": FAILED_SENDS,
+    "lock_check_history": LOCK_CHECK_HISTORY,
+    "recorded_deliveries": RECORDED_DELIVERIES,
     "click_quarantine": QUARANTINE,
     "check_quarantine": QUARANTINE,
 }
