@@ -326,21 +326,22 @@ def response_overview(actions: DataFrame) -> DataFrame:
     )
 
 
-def approx_campaign_reach(logs: DataFrame, clicks: DataFrame, actions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_campaign_reach(logs: DataFrame, clicks: DataFrame, actions: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct recipients, clickers and checkers per campaign in the send log.
 
-    HyperLogLog++ sketches (``approx_count_distinct``) merge map-side, so the
-    cost does not depend on how many users a campaign reaches; rsd 0.01
-    keeps estimates well inside 5% of the exact count.
+    Theta sketches merge map-side, so the cost does not depend on how many
+    users a campaign reaches. They are exact up to 2 ** ``precision`` users;
+    beyond, the standard error of 0.8% keeps estimates well inside 5%.
     """
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", precision)).cast("double")
     sent = logs.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("est_recipients")
+        users.alias("est_recipients")
     )
     clk = clicks.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("est_clickers")
+        users.alias("est_clickers")
     )
     act = actions.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("est_checkers")
+        users.alias("est_checkers")
     )
     zero = F.lit(0.0).cast("double")
     return sent.join(clk, "campaign_id", "left").join(act, "campaign_id", "left").select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockpulse.functions.patterns import is_single_address, is_uuid
@@ -177,7 +177,8 @@ def with_defaults(df: DataFrame, table: str, as_of: datetime) -> DataFrame:
     Only columns absent from ``df`` are added; an explicit NULL stays NULL.
     Timestamps default to ``as_of`` (the job's "now"), counters to 0, status
     to 'pending' (campaigns) or 'sent' (logs), and a missing row id to a
-    64-bit hash of the row's key columns and time, which is stable on rerun.
+    64-bit hash of the row's key columns, its time and its number among rows
+    equal in these, which is stable on rerun.
     """
     from lockpulse.sources.schemas import TABLES
 
@@ -194,7 +195,8 @@ def with_defaults(df: DataFrame, table: str, as_of: datetime) -> DataFrame:
         out = out.withColumn("status", F.lit(_DEFAULT_STATUS[table]))
     if table in _ROW_KEY_COLUMNS and "id" not in present:
         key = [F.col(c) for c in _ROW_KEY_COLUMNS[table] if c in out.columns] + [F.col(time_col)]
-        out = out.withColumn("id", F.xxhash64(*key))
+        others = [F.col(f"`{c}`") for c in df.columns if c in TABLES[table].fieldNames()]
+        out = out.withColumn("id", F.xxhash64(*key, F.row_number().over(Window.partitionBy(*key).orderBy(*others))))
     schema = TABLES[table]
     return out.select(
         *[F.col(f.name).cast(f.dataType) if f.name in out.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]

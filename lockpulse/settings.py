@@ -29,7 +29,8 @@ class RunSettings:
 
     ``as_of`` is the instant the run treats as "now": the reference time of
     the lock-store export being analysed. Passing it explicitly keeps results
-    reproducible; the wall clock is never read.
+    reproducible; the wall clock is never read. A send records its outcomes
+    after every ``wave_batches`` batches of each shard.
     """
 
     as_of: str = "2026-03-02T12:00:00Z"
@@ -40,6 +41,7 @@ class RunSettings:
     campaign_id: str = "5d1f0c2e-0000-4000-8000-000000000001"
     base_url: str = "https://track.example.com"
     send_pause_s: float = 1.0
+    wave_batches: int = 100
 
     @property
     def as_of_instant(self) -> datetime:
@@ -63,6 +65,8 @@ class RunSettings:
             raise ValueError("threshold_days must be a non-negative integer")
         if not isinstance(self.batch_size, int) or self.batch_size < 1:
             raise ValueError("batch_size must be at least 1")
+        if not isinstance(self.wave_batches, int) or self.wave_batches < 1:
+            raise ValueError("wave_batches must be at least 1")
         if not isinstance(self.shards, int) or self.shards < 1:
             raise ValueError("shards must be at least 1")
         self.as_of_instant
@@ -78,6 +82,7 @@ class RunSettings:
             "weeks": ("lockpulse.weeks", int),
             "batch_size": ("lockpulse.batchSize", int),
             "shards": ("lockpulse.shards", int),
+            "wave_batches": ("lockpulse.waveBatches", int),
             "campaign_id": ("lockpulse.campaignId", str),
             "base_url": ("lockpulse.baseUrl", str),
             "send_pause_s": ("lockpulse.sendPauseSeconds", float),

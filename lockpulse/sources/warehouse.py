@@ -238,14 +238,14 @@ class Warehouse:
         """
         self.replace(name, self.read(name))
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a job result (report, findings) as a new folder and read it back.
 
         Reading the written copy cuts the lineage, so later steps and retries
         after a lost executor start from stored data instead of recomputing.
         """
         path = f"{self.target}/results/{name}-{uuid.uuid4().hex[:8]}"
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def publish(self, name: str, rows: DataFrame, version: int) -> None:

@@ -80,3 +80,20 @@ def test_defaults_fill_only_omitted_columns(spark):
     first, again = filled.first(), with_defaults(logs, "notification_logs", as_of).first()
     assert first.status == "sent" and first.sent_at == dt.datetime(2024, 1, 31, 12) and first.id == again.id
     assert [(f.name, f.dataType) for f in filled.schema] == [(f.name, f.dataType) for f in schemas.NOTIFICATION_LOGS]
+
+
+def test_default_row_ids_differ_for_equal_rows(spark):
+    from lockpulse.operators.integrity import with_defaults
+
+    logs = spark.createDataFrame([(fx.A, 101, 1, "t")] * 3, "campaign_id string, user_id bigint, lock_id bigint, fcm_id string")
+    filled = with_defaults(logs, "notification_logs", dt.datetime(2024, 1, 31, tzinfo=dt.timezone.utc))
+    assert filled.select("id").distinct().count() == 3
+
+
+def test_reach_is_exact_for_small_campaigns(spark):
+    from lockpulse.operators.analytics import approx_campaign_reach
+
+    logs = spark.range(30_000).selectExpr("cast(id % 2000 as string) AS campaign_id", "id AS user_id")
+    none = logs.limit(0)
+    reach = approx_campaign_reach(logs, none, none)
+    assert reach.where("est_recipients <> 15 OR est_clickers <> 0").count() == 0

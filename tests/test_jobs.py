@@ -73,6 +73,30 @@ def test_run_campaign_sends_each_message_once(spark, scratch):
     assert wh.read("send_outcomes").count() == 3
 
 
+def test_stopped_run_sends_only_the_rest(spark, scratch, monkeypatch):
+    src = _source_with(spark, os.path.join(scratch, "src"), {"lock_user_mapping": fx.mapping(spark)})
+    wh = Warehouse(spark, src, os.path.join(scratch, "out"))
+    settings = RunSettings(as_of=fx.AS_OF, campaign_id=fx.A, batch_size=1, shards=1, send_pause_s=0.0, wave_batches=1)
+    send, waves = campaign_jobs._send_wave, []
+
+    def stop_after_one(*args):
+        if waves:
+            raise KeyError("stopped between waves")
+        waves.append(args[-1])
+        send(*args)
+
+    monkeypatch.setattr(campaign_jobs, "_send_wave", stop_after_one)
+    with pytest.raises(KeyError):
+        campaign_jobs.run_campaign_job(wh, fx.locks(spark), always_ok, settings)
+    assert wh.read("notification_logs").where(F.col("campaign_id") == fx.A).count() == 1
+    monkeypatch.setattr(campaign_jobs, "_send_wave", send)
+    closed = campaign_jobs.run_campaign_job(wh, fx.locks(spark), always_ok, settings).first()
+    assert (closed.status, closed.total_sent, closed.total_failed) == ("completed", 3, 0)
+    outcomes = wh.read("campaign_outcomes", delivery.OUTCOME_SCHEMA)
+    assert outcomes.count() == outcomes.select("mapping_id").distinct().count() == 3
+    assert wh.read("notification_logs").where(F.col("campaign_id") == fx.A).count() == 3
+
+
 def test_throwing_batch_fails_whole_and_later_batches_continue(spark, scratch):
     src = _source_with(spark, os.path.join(scratch, "src"), {"lock_user_mapping": fx.mapping(spark)})
     wh = Warehouse(spark, src, os.path.join(scratch, "out"))
@@ -169,7 +193,7 @@ def test_record_deliveries_rerun_logs_nothing_twice(spark, sf001, scratch):
     assert logs_after_first == read_table(spark, sf001, "notification_logs").count() + successes
     for row in first.values():
         assert row.status == "completed" and row.logged_rows >= row.total_sent
-    campaign_jobs.record_deliveries_job(wh, outcomes, settings)
+    assert {r.campaign_id: r for r in campaign_jobs.record_deliveries_job(wh, outcomes, settings).collect()} == first
     assert wh.read("notification_logs").count() == logs_after_first
     closed = wh.read("notification_campaigns").where(F.col("campaign_id").isin(list(first))).collect()
     assert all(r.status == "completed" and r.total_sent == first[r.campaign_id].total_sent for r in closed)
