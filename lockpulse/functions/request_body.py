@@ -1,12 +1,12 @@
 """Validation of battery-check request bodies as staged JVM-side projections.
 
-A body is parsed once into a VARIANT, which keeps each value's JSON type, so
+The three fields are read as VARIANT, which keeps each value's JSON type, so
 the rules can tell the number 12 from the string "12" and ``false`` from
-``"false"``. Everything runs in the JVM; no Python is called per row.
+``"false"``; of a repeated key the last value counts. Everything runs in the JVM; no Python is called per row.
 
 Rules, in order:
 
-* the body is not a JSON object (NULL, truncated, array, scalar): ``malformed_body``;
+* the body is not exactly one JSON object (NULL, truncated, array, scalar, further text): ``malformed_body``;
 * any of campaignId, userId, lockId is absent, null, false, "", a number
   equal to 0 or the string "0": ``missing_parameter``;
 * campaignId is not a string UUID (either case), or userId/lockId is not a
@@ -34,21 +34,34 @@ def _is_numeric(kind: Column) -> Column:
     return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
 
 
-def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add campaign_id, user_id, lock_id and reject_reason for each request body.
+def is_one_object(body: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
 
-    Valid bodies get the three ids and a NULL reason; rejected bodies get NULL
-    ids and the first reason that applies. The work is split into successive
+    Spark's JSON functions ignore what follows the first value. Put in a list before a number that the text can't
+    know, the text is one value only if the list then has two items, of which that number is the second.
+    """
+    mark = F.xxhash64(body).cast("string")
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")), "array<string>")
+    return F.coalesce(body.rlike(r"^[ \t\r\n]*\{") & (F.size(items) == 2) & (F.element_at(items, -1) == mark), F.lit(False))
+
+
+def read_ids(df: DataFrame, body: str = "body") -> DataFrame:
+    """Replace each request body by what it says.
+
+    ``_obj``: it is a JSON object; ``_missing``: an id is missing; ``_campaign``, ``_user``, ``_lock``: the
+    well-formed ids, whatever the others are; NULL where missing. The work is split into successive
     projections (parse once, extract each field once, type it once) so every
     step is evaluated a single time per row and stays small enough for
     whole-stage code generation.
     """
     keep = [c for c in df.columns if c != body]
-    parsed = df.select(*keep, F.call_function("try_parse_json", F.col(body)).alias("_v"))
-    fields = parsed.select(
+    parsed = df.select(
         *keep,
-        F.coalesce(F.call_function("schema_of_variant", F.col("_v")).startswith("OBJECT"), F.lit(False)).alias("_obj"),
-        *[F.call_function("variant_get", F.col("_v"), F.lit(f"$.{name}")).alias(f"_f{i}") for i, name in enumerate(FIELDS)],
+        is_one_object(F.col(body)).alias("_obj"),
+        F.from_json(F.col(body), ", ".join(f"{name} variant" for name in FIELDS)).alias("_v"),
+    )
+    fields = parsed.select(
+        *keep, "_obj", *[F.when(F.col("_obj"), F.col("_v")[name]).alias(f"_f{i}") for i, name in enumerate(FIELDS)]
     )
     typed = fields.select(
         *keep,
@@ -92,14 +105,24 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
         )
 
     campaign = F.when((F.col("_kind0") == "STRING") & F.col("_text0").rlike(UUID_RE), F.lower(F.col("_text0")))
-    values = typed.select(
+    return typed.select(
         *keep,
         "_obj",
         (falsy(0) | falsy(1) | falsy(2)).alias("_missing"),
-        campaign.alias("_campaign"),
-        id_value(1).alias("_user"),
-        id_value(2).alias("_lock"),
+        F.when(~falsy(0), campaign).alias("_campaign"),
+        F.when(~falsy(1), id_value(1)).alias("_user"),
+        F.when(~falsy(2), id_value(2)).alias("_lock"),
     )
+
+
+def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add campaign_id, user_id, lock_id and reject_reason for each request body.
+
+    Valid bodies get the three ids and a NULL reason; rejected bodies get NULL
+    ids and the first reason that applies.
+    """
+    keep = [c for c in df.columns if c != body]
+    values = read_ids(df, body)
     reason = (
         F.when(~F.col("_obj"), F.lit(MALFORMED))
         .when(F.col("_missing"), F.lit(MISSING))

@@ -60,7 +60,8 @@ def latest_send(requests: DataFrame, sends: DataFrame, bucket_seconds: int = 360
         F.lower("campaign_id").alias("_cid"), bucket("received_at").alias("_b"),
     )
     wanted = req.select(*_KEYS).distinct()
-    snd = (
+    # The matching sends feed two branches; stored once, the send log is scanned a single time.
+    snd = materialize(
         sends.where(F.col("sent_at").isNotNull() & F.col("campaign_id").isNotNull())
         .select(F.lower("campaign_id").alias("_cid"), "user_id", "lock_id", "sent_at")
         .join(wanted, _KEYS, "left_semi")

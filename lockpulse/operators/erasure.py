@@ -14,6 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lockpulse.functions.request_body import read_ids
+from lockpulse.operators.clicks import parse_click_path
+
 POLICIES = ("restrict", "cascade", "set_null")
 
 
@@ -96,3 +99,49 @@ def delete_users(tables: dict[str, DataFrame], user_ids: DataFrame, policy: str
             ]
         )
     return Erasure(report, new_tables)
+
+
+#: Tables that name a user, and what a report calls their rows.
+NAMING_USERS = {
+    "users": "profiles",
+    "lock_user_mapping": "mappings",
+    "notification_logs": "logs",
+    "notification_clicks": "clicks",
+    "battery_check_actions": "actions",
+    "send_outcomes": "outcomes",
+    "failed_sends": "failures",
+    "click_requests": "click_captures",
+    "check_requests": "check_captures",
+}
+
+
+def with_named_user(table: str, rows: DataFrame) -> DataFrame:
+    """Rows with ``_named``, the user whom each names; captured requests are read for it, whatever else is wrong in them."""
+    if table == "click_requests":
+        return rows.withColumn("_named", parse_click_path(F.col("path"))[2])
+    if table == "check_requests":
+        read = read_ids(rows.withColumn("_body", F.col("body")), "_body")
+        return read.select(*rows.columns, F.col("_user").alias("_named"))
+    return rows.withColumn("_named", F.col("user_id"))
+
+
+def erase_everywhere(tables: dict[str, DataFrame], requests: DataFrame) -> Erasure:
+    """Remove every row that names a requested user; one report row for each requested user, known or not.
+
+    All removed rows are counted in one aggregation over the user ids alone.
+    """
+    requested = requests.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("requested_at").alias("requested_at"))
+    gone = requested.select(F.col("user_id").alias("_named"))
+    named = {name: with_named_user(name, rows) for name, rows in tables.items()}
+    stacked = None
+    for name, rows in named.items():
+        ids = rows.select("_named", F.lit(name).alias("_table"))
+        stacked = ids if stacked is None else stacked.unionByName(ids)
+    counts = stacked.join(gone, "_named", "left_semi").groupBy(F.col("_named").alias("user_id")).agg(
+        *[F.count_if(F.col("_table") == name).alias(NAMING_USERS[name]) for name in named]
+    )
+    zero = F.lit(0).cast("bigint")
+    report = requested.join(counts, "user_id", "left").select(
+        "user_id", "requested_at", *[F.coalesce(NAMING_USERS[name], zero).alias(NAMING_USERS[name]) for name in named]
+    )
+    return Erasure(report, {n: rows.join(gone, "_named", "left_anti").drop("_named") for n, rows in named.items()})

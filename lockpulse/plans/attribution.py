@@ -26,14 +26,17 @@ def rejected_checks(spark: SparkSession, root: str) -> DataFrame:
     return rejects
 
 
-def attribute_checks_job(warehouse: Warehouse) -> DataFrame:
+def attribute_checks_job(warehouse: Warehouse, more_sends: DataFrame | None = None) -> DataFrame:
     """Attribute the captured checks; append actions and quarantine rejects; return the actions.
 
     Requests that an earlier run has stored are left out, so the job can be
-    run again whenever the capture has grown.
+    run again whenever the capture has grown. ``more_sends`` are searched
+    beside the send log.
     """
-    requests = read_table(warehouse.spark, warehouse.source, "check_requests")
-    actions, rejects = ops.attribute_checks(requests, warehouse.read("notification_logs"))
+    sends = warehouse.read("notification_logs").select("campaign_id", "user_id", "lock_id", "sent_at")
+    if more_sends is not None:
+        sends = sends.unionByName(more_sends)
+    actions, rejects = ops.attribute_checks(warehouse.read("check_requests"), sends)
     stored = warehouse.save("attributed_checks", actions)
     warehouse.append_new("battery_check_actions", stored, "id", "checks-", ("retry-",))
     warehouse.append_new("check_quarantine", rejects, "request_id", "checks-")
@@ -52,7 +55,7 @@ def retry_unattributed_checks_job(warehouse: Warehouse) -> DataFrame:
     retried requests. Runs attribution first when the quarantine is empty.
     """
     spark = warehouse.spark
-    requests = read_table(spark, warehouse.source, "check_requests")
+    requests = warehouse.read("check_requests")
     logs = warehouse.read("notification_logs")
     if not warehouse.has_append("check_quarantine", prefix="checks-"):
         attribute_checks_job(warehouse)

@@ -9,13 +9,10 @@ from lockpulse.sources.tables import read_table
 from lockpulse.sources.warehouse import Warehouse
 
 
-def _ingest(spark: SparkSession, root: str, campaigns: DataFrame, users: DataFrame):
-    return ops.ingest_clicks(read_table(spark, root, "click_requests"), campaigns, users)
-
-
 def rejected_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Click requests ingestion refuses, with the reason."""
-    _, rejected = _ingest(spark, root, read_table(spark, root, "notification_campaigns"), read_table(spark, root, "users"))
+    tables = (read_table(spark, root, name) for name in ("click_requests", "notification_campaigns", "users"))
+    _, rejected = ops.ingest_clicks(*tables)
     return rejected
 
 
@@ -25,10 +22,8 @@ def ingest_clicks_job(warehouse: Warehouse) -> DataFrame:
     Requests that an earlier run has stored are left out, so the job can be
     run again whenever the capture has grown.
     """
-    spark = warehouse.spark
-    accepted, rejected = _ingest(
-        spark, warehouse.source, warehouse.read("notification_campaigns"), warehouse.read("users")
-    )
+    tables = (warehouse.read(name) for name in ("click_requests", "notification_campaigns", "users"))
+    accepted, rejected = ops.ingest_clicks(*tables)
     stored = warehouse.save("ingested_clicks", accepted)
     warehouse.append_new("notification_clicks", stored, "id", "clicks-")
     warehouse.append_new("click_quarantine", rejected, "request_id", "clicks-")

@@ -125,3 +125,21 @@ def delete_users_job(
 def delete_users(spark: SparkSession, root: str, user_ids: DataFrame, policy: str = "restrict") -> DataFrame:
     """Erase users listed in ``user_ids`` (column user_id) into a fresh output folder."""
     return delete_users_job(Warehouse.for_run(spark, root, f"erase-{policy}"), user_ids, policy)
+
+
+def erase_requested_users_job(warehouse: Warehouse) -> DataFrame:
+    """Carry out the queued erasure requests in every table that names users, captured requests included.
+
+    The report is written first, then each table as a new version; jobs that take in captures read these versions.
+    """
+    tables = {name: warehouse.read(name) for name in erasure.NAMING_USERS}
+    result = erasure.erase_everywhere(tables, warehouse.read("erasure_requests"))
+    report = warehouse.save("erased_users", result.report)
+    for name, rows in result.tables.items():
+        warehouse.replace(name, rows)
+    return report
+
+
+def erase_requested_users(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the users named in ``erasure_requests`` into a fresh output folder."""
+    return erase_requested_users_job(Warehouse.for_run(spark, root, "erase-requested"))

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from lockpulse.operators import analytics as ops
 from lockpulse.functions.timefmt import utc_date_text
+from lockpulse.operators.attribution import successful_sends
+from lockpulse.plans.attribution import attribute_checks_job
+from lockpulse.plans.campaign import record_deliveries_job
+from lockpulse.plans.clicks import ingest_clicks_job
 from lockpulse.settings import RunSettings
 from lockpulse.sources.sinks import JSON_OPTIONS, export_json
+from lockpulse.sources.tables import read_table
 from lockpulse.sources.warehouse import Warehouse
 
 VALUE_TYPE = "decimal(38,2)"
@@ -68,6 +73,27 @@ def analytics_report(spark: SparkSession, root: str) -> DataFrame:
     return analytics_report_job(Warehouse.for_run(spark, root, "analytics-report"), RunSettings.from_conf(spark))
 
 
+def refresh_effectiveness_job(warehouse: Warehouse, settings: RunSettings) -> DataFrame:
+    """All that follows a run: log deliveries, close the campaign, take in captures, report every campaign.
+
+    Checks may answer any message that a provider accepted, logged or not. Each step stores a row once, so the job can
+    run again whenever captures or outcomes have grown.
+    """
+    outcomes = read_table(warehouse.spark, warehouse.source, "send_outcomes")
+    record_deliveries_job(warehouse, outcomes, settings)
+    ingest_clicks_job(warehouse)
+    attribute_checks_job(warehouse, successful_sends(outcomes))
+    return ops.campaign_effectiveness(
+        warehouse.read("notification_campaigns"), warehouse.read("notification_clicks"),
+        warehouse.read("battery_check_actions"),
+    )
+
+
+def refresh_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    """Bring campaign effectiveness up to date in a fresh output folder."""
+    return refresh_effectiveness_job(Warehouse.for_run(spark, root, "refresh-effectiveness"), RunSettings.from_conf(spark))
+
+
 def effectiveness_json(effectiveness: DataFrame) -> DataFrame:
     """(campaign_id, json): one JSON object per campaign with its twelve fields in order, NULLs kept."""
     return effectiveness.select(

@@ -30,7 +30,8 @@ class RunSettings:
     ``as_of`` is the instant the run treats as "now": the reference time of
     the lock-store export being analysed. Passing it explicitly keeps results
     reproducible; the wall clock is never read. A send records its outcomes
-    after every ``wave_batches`` batches of each shard.
+    after every ``wave_batches`` batches of each shard. One batch leaves every
+    ``send_pause_s`` seconds over the whole run, shared by ``senders`` tasks.
     """
 
     as_of: str = "2026-03-02T12:00:00Z"
@@ -42,6 +43,7 @@ class RunSettings:
     base_url: str = "https://track.example.com"
     send_pause_s: float = 1.0
     wave_batches: int = 100
+    senders: int = 4
 
     @property
     def as_of_instant(self) -> datetime:
@@ -67,6 +69,8 @@ class RunSettings:
             raise ValueError("batch_size must be at least 1")
         if not isinstance(self.wave_batches, int) or self.wave_batches < 1:
             raise ValueError("wave_batches must be at least 1")
+        if not isinstance(self.senders, int) or self.senders < 1:
+            raise ValueError("senders must be at least 1")
         if not isinstance(self.shards, int) or self.shards < 1:
             raise ValueError("shards must be at least 1")
         self.as_of_instant
@@ -83,6 +87,7 @@ class RunSettings:
             "batch_size": ("lockpulse.batchSize", int),
             "shards": ("lockpulse.shards", int),
             "wave_batches": ("lockpulse.waveBatches", int),
+            "senders": ("lockpulse.senders", int),
             "campaign_id": ("lockpulse.campaignId", str),
             "base_url": ("lockpulse.baseUrl", str),
             "send_pause_s": ("lockpulse.sendPauseSeconds", float),

@@ -118,6 +118,19 @@ RECORDED_DELIVERIES = _struct(
     ("completed_at", _TS),
 )
 
+FINISHED_CAMPAIGNS = _struct(
+    ("campaign_id", _S),
+    ("sent_before", _L),
+    ("failed_before", _L),
+    ("sent_now", _L),
+    ("total_sent", _L),
+    ("total_failed", _L),
+    ("status", _S),
+    ("completed_at", _TS),
+)
+
+ERASURE_REQUESTS = _struct(("request_id", _L), ("user_id", _L), ("requested_at", _TS))
+
 QUARANTINE = _struct(("request_id", _L), ("reject_reason", _S), ("received_at", _TS))
 
 TABLES = {
@@ -134,6 +147,8 @@ TABLES = {
     "failed_sends": FAILED_SENDS,
     "lock_check_history": LOCK_CHECK_HISTORY,
     "recorded_deliveries": RECORDED_DELIVERIES,
+    "finished_campaigns": FINISHED_CAMPAIGNS,
+    "erasure_requests": ERASURE_REQUESTS,
     "click_quarantine": QUARANTINE,
     "check_quarantine": QUARANTINE,
 }

@@ -8,7 +8,8 @@ A table written by jobs is a folder of numbered entries::
     <target>/<table>/000003-erase-<tag>/     keys whose earlier rows are removed
 
 Reading a table takes the newest committed snapshot (or, before any, the
-read-only source table) plus every later append. An append carries a tag,
+read-only source table) plus every entry that this snapshot does not list as
+included, so rows appended while a snapshot is written stay in the table. An append carries a tag,
 and an append whose tag is already committed is skipped, which makes reruns
 and replayed stream batches write nothing twice. Entries count only once
 Spark's commit marker (``_SUCCESS``) exists, so a crashed write is ignored.
@@ -29,6 +30,9 @@ from lockpulse.sources.tables import table_path
 
 _ENTRY = re.compile(r"^(\d{6,})-(snapshot|append-(.+)|erase-(.+))$")
 
+#: In a snapshot's folder, the names of the entries that it includes.
+_INCLUDED = "_included"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
@@ -85,6 +89,23 @@ class _Fs:
         p = self._path(path)
         return bool(p.getFileSystem(self._conf).exists(p))
 
+    def lines(self, path: str) -> list[str]:
+        p = self._path(path)
+        stream = p.getFileSystem(self._conf).open(p)
+        try:
+            return bytes(stream.readAllBytes()).decode().split()
+        finally:
+            stream.close()
+
+    def create(self, path: str, lines: list[str]) -> None:
+        """Write a new small file; fails if it exists."""
+        p = self._path(path)
+        stream = p.getFileSystem(self._conf).create(p, False)
+        try:
+            stream.write("\n".join(lines).encode())
+        finally:
+            stream.close()
+
     def children(self, path: str) -> list[str]:
         p = self._path(path)
         fs = p.getFileSystem(self._conf)
@@ -100,6 +121,10 @@ class _Entry:
     tag: str | None
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[1]
+
 
 class Warehouse:
     """Stored tables: a read-only source snapshot plus versions written by jobs."""
@@ -109,6 +134,7 @@ class Warehouse:
         self.source = source.rstrip("/")
         self.target = target.rstrip("/")
         self._fs = _Fs(spark)
+        self._seen: dict[str, list[_Entry]] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, source: str, label: str) -> "Warehouse":
@@ -141,16 +167,16 @@ class Warehouse:
     def read(self, name: str, schema=None) -> DataFrame:
         """Latest version of a table, with the table's fixed schema."""
         schema = schema or TABLES[name]
-        entries = self._entries(name)
+        entries = self._seen[name] = self._entries(name)
         snapshots = [e for e in entries if e.kind == "snapshot"]
-        start = snapshots[-1].seq if snapshots else 0
+        included = set(self._fs.lines(f"{snapshots[-1].path}/{_INCLUDED}")) if snapshots else set()
         if snapshots:
             base = self.spark.read.schema(schema).parquet(snapshots[-1].path)
         elif self._fs.exists(table_path(self.source, name)):
             base = self.spark.read.schema(schema).parquet(table_path(self.source, name))
         else:
             base = self.spark.createDataFrame([], schema)
-        later = [e for e in entries if e.seq > start]
+        later = [e for e in entries if e.kind != "snapshot" and e.name not in included]
         if not any(e.kind == "erase" for e in later):
             appends = [e.path for e in later if e.kind == "append"]
             if appends:
@@ -225,9 +251,21 @@ class Warehouse:
         return True
 
     def replace(self, name: str, rows: DataFrame, schema=None) -> None:
-        """Write a full new version; earlier versions stay untouched on disk."""
+        """Write a full new version in place of what this object last read of the table.
+
+        Earlier versions stay untouched on disk. Rows that others append meanwhile stay in the table; if another
+        full version was written since that read, this one is refused, as it would undo the other.
+        """
         columns = [f.name for f in (schema or TABLES[name]).fields]
-        rows.select(*columns).write.mode("overwrite").parquet(self._next_path(name, "snapshot"))
+        newest = lambda entries: max((e.seq for e in entries if e.kind == "snapshot"), default=0)
+        now = self._entries(name)
+        seen = self._seen.get(name, now)
+        if newest(now) != newest(seen):
+            raise RuntimeError(f"{name} has a newer version than the one read; read it again")
+        path = self._next_path(name, "snapshot")
+        self._fs.create(f"{path}/{_INCLUDED}", [e.name for e in seen])
+        rows.select(*columns).write.mode("append").parquet(path)
+        self._seen.pop(name, None)
 
     def compact(self, name: str) -> None:
         """Fold the table's appends into one new snapshot.
