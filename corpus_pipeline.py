@@ -27,11 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near copies, keep the document with the least id."""
-    groups = simhash.near_duplicates(docs)
-    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
-    repeated = not groups.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    """Of near copies, keep the row with the least id, or the first of them. Ids may repeat or be missing."""
+    # written, so that a task that runs again sees the same numbers
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicates(rows.withColumn("_place", F.struct("doc_id", "_row")), key="_place")
+    copies = groups.where("_place._row <> component_id._row").select("_place._row")
+    return rows.join(copies, "_row", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -90,3 +90,11 @@ def test_pipeline_keeps_clean_documents(spark, data_dir):
     out = corpus_pipeline.run(spark, folder)
     assert 800 < out.count() < 1000
     assert out.where("n_tokens * 4 <> octet_length(token_ids)").isEmpty()
+
+
+def test_near_copies_go_by_row_not_by_id(spark):
+    words = lambda seed: " ".join(random.Random(seed).choices("river stone cloud apple engine paper violin copper garden winter".split(), k=60))
+    rows = [(None, words(1)), (None, words(2)), (7, words(3)), (7, words(4)), (5, words(4)), (8, words(5)), (8, words(5))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [rows[i] for i in (0, 1, 2, 4, 5)]))
