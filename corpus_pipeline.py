@@ -21,8 +21,15 @@ def with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any letters, and put the predicted language in the column ``lang``."""
-    found = language_id.identify(docs, language_id.train(docs, key=F.col("doc_id")))
+    """Drop documents without any letters, and put the predicted language in the column ``lang``.
+
+    If no document has a language to learn from, ``lang`` stays as it is.
+    """
+    # documents without an id are picked by their text, or else all or none of them would be
+    model = language_id.train(docs, key=F.coalesce(F.col("doc_id"), F.xxhash64("text")))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*[f"`{c}`" for c in docs.columns])
 
 

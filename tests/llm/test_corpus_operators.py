@@ -98,3 +98,10 @@ def test_near_copies_go_by_row_not_by_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(map(str, map(tuple, left))) == sorted(map(str, [rows[i] for i in (0, 1, 2, 4, 5)]))
+
+
+def test_documents_stay_without_known_languages(spark):
+    rows = [(1, "Some words", None), (2, "ещё", None), (3, "12 + 3", None), (4, None, None), (None, "more", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert [tuple(r) for r in left] == [rows[i] for i in (0, 1, 4)]
