@@ -228,18 +228,30 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     return spans_by_document(copies)
 
 
+def numbered(df: DataFrame, key: str) -> DataFrame:
+    """Add ``_doc``, a number of each row's own that follows the order of ``key``, nulls first."""
+    value = F.col(key).cast("long")
+    if df.groupBy(value.alias("key")).count().where("key is null or count > 1").isEmpty():
+        return df.withColumn("_doc", value)
+    # rows with one key, or none, are dealt out by their place, so that no task gets them all
+    rows = df.withColumn("_row", F.monotonically_increasing_id()).withColumn("_key", value)
+    ordered = rows.repartitionByRange("_key", "_row").sortWithinPartitions("_key", "_row")
+    # written, so that every later step sees the same numbers
+    return written(ordered.withColumn("_doc", F.monotonically_increasing_id()).drop("_row", "_key"))
+
+
 def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``kept``, the bytes that are left of each text in UTF-8, with ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A byte goes if any 100 bytes around it also start earlier: in a document with a smaller ``key``, an integer, or
-    further up in the same one. What was removed elsewhere still counts as earlier. Null texts count as empty. Rows
-    with the same key are one document, and so are those without one, which come first.
+    further up in the same one. What was removed elsewhere still counts as earlier. Null texts count as empty. Each
+    row is a document of its own: rows without a key come first, and those with the same key in the order of ``df``.
     """
-    place = F.coalesce(F.col(key).cast("long"), F.lit(-(2**63)))
-    value = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    spans = repeated_spans(df.select(place.alias("doc"), value.alias("bytes"))).withColumnsRenamed({"doc": "_doc", "spans": "_spans"})
     columns = df.columns if keep is None else keep
-    joined = df.select(*[f"`{c}`" for c in columns], place.alias("_doc"), value.alias("_bytes")).join(spans, "_doc", "left")
+    rows = numbered(df.select(*[f"`{c}`" for c in dict.fromkeys([*columns, key, text])]), key)
+    value = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
+    spans = repeated_spans(rows.select(F.col("_doc").alias("doc"), value.alias("bytes"))).withColumnsRenamed({"doc": "_doc", "spans": "_spans"})
+    joined = rows.select(*[f"`{c}`" for c in columns], "_doc", value.alias("_bytes")).join(spans, "_doc", "left")
 
     def start() -> Callable:
         return lambda texts, spans: list(zip(*map(cut_out, texts, spans), strict=True))

@@ -82,6 +82,18 @@ def test_repeated_passages_against_plain_removal(spark):
     assert suffix_dedup.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_repeated_passages_without_unique_keys(spark):
+    """Against a plain removal from the same rows, numbered in the order of their keys, nulls first."""
+    pick = random.Random(4)
+    passages = ["".join(pick.choice("ab é") for _ in range(n)) for n in (100, 130, 400)]
+    texts = ["".join(pick.choice([*passages, "x" * pick.randint(0, 50)]) for _ in range(pick.randint(0, 5))) for _ in range(60)]
+    rows = [(pick.choice([None, None, -(2**63), 1, 2, 3]), i, t) for i, t in enumerate(texts)]
+    got = suffix_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, n long, text string")).collect()
+    order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    expected = plain_removal([(place, r[2]) for place, r in enumerate(order)])
+    assert {r.n: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == {r[1]: expected[place] for place, r in enumerate(order)}
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     folder = f"{data_dir}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
