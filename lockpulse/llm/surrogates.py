@@ -20,13 +20,26 @@ WOMEN = "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|Signora"
 MEN = "Mr|Herr|Señor|Monsieur|Signor"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ALONE = r"(?<![\p{L}\p{N}])"
+HEX = "[0-9A-Fa-f]{1,4}"
+#: Country codes, so that a number's national part is the same however it is grouped.
+COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: After a plus sign 7 to 15 digits in any grouping, but no decimal fraction; without one, the groupings in common use.
+PHONES = (
+    r"\+(?!\d++\.\d{1,7}+(?![ .()-]{0,2}\d))[1-9](?:[ .()\u00A0\u202F-]{0,3}\d){6,14}(?!\d)",
+    r"\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
+    r"\d{3}-\d{3}-\d{4}(?!\d)",
+    r"[2-9]\d{2}(?:\.[2-9]\d{2}\.| [2-9]\d{2} )\d{4}(?![\d]|[.,]\d)",
+    r"0[1-9](?:(?: \d{2}){4}|(?:\.\d{2}){4}|(?:-\d{2}){4})(?!\d)",
+    r"\(?0[1-9]\d{0,3}\)?[ -]\d{3,4}[ -]?\d{3,4}(?!\d)",
+)
 #: Kinds of entity and how they are written. The first kind that fits at a place counts.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_%+-][\p{L}\p{N}_.%+-]*+@(?:[\p{L}\p{N}-]++\.)++[\p{L}\p{N}-]*\p{L}",
     "iban": ALONE + r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])(?<=\d[A-Z0-9 ]{0,12})",
     "secret": ALONE + r"(?:(?=[A-Fa-f]*+\d)(?=\d*+[A-Fa-f])[0-9A-Fa-f]{32,128}|(?:sk|ghp|AKIA|xox[abp])(?=[-_A-Za-z]*+\d)[-_A-Za-z0-9]{16,128})(?![\p{L}\p{N}])",
     "ip": r"(?<![\d.])(?:" + OCTET + r"\.){3}" + OCTET + r"(?!\.?\d)",
-    "phone": ALONE + r"(?:\+\d{1,3}[ .-]?\(\d{1,4}\)[ .-]?\d{2,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ -]?\d{2,4}(?!\.?\d)){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
+    "ipv6": r"(?<![\p{L}\p{N}:.])(?=[23Ff][0-9A-Fa-f]{3}:)(?=[A-Fa-f:]*+\d)(?:(?:" + HEX + ":){7}" + HEX + "|(?!(?:[0-9A-Fa-f]*+:){9})" + HEX + "(?::" + HEX + "){0,6}::(?:" + HEX + "(?::" + HEX + r"){0,5})?)(?![\p{L}\p{N}:]|\.\d)",
+    "phone": ALONE + "(?:" + "|".join(PHONES) + ")",
     "national_id": ALONE + r"\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": ALONE + r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)",
     "name": ALONE + rf"(?:{WOMEN}|{MEN})\.? \p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+)?",
@@ -55,7 +68,7 @@ def parts_of(entity: Column) -> Column:
     surname are parts of their own, so that a person's surname alone leads to the same surrogate.
     """
     kind = kind_of(entity)
-    lead = F.when(kind == "phone", F.regexp_extract(entity, r"^(\+\d{1,3}(?=[^\d])|)", 1)).when(kind == "name", F.regexp_extract(entity, r"^(\p{L}+\.? )", 1)).otherwise("")
+    lead = F.when(kind == "phone", F.regexp_extract(entity, f"^({COUNTRY}|)", 1)).when(kind == "ipv6", F.substring(entity, 1, 1)).when(kind == "name", F.regexp_extract(entity, r"^(\p{L}+\.? )", 1)).otherwise("")
     tail = F.when(kind == "email", F.regexp_extract(entity, r"(\.\p{L}+)$", 1)).otherwise("")
     rest = F.substring(entity, F.length(lead) + 1, F.length(entity) - F.length(lead) - F.length(tail))
     given = F.when(entity.rlike(f"^(?:{WOMEN})\\b"), "woman").otherwise("man")
@@ -76,7 +89,7 @@ def surrogate_key(kind: Column, key: Column, attempt: Column, secret: str) -> Co
     pick = lambda letters, i: F.substring(F.lit(letters), draw(i) % len(letters) + 1, F.lit(1))
 
     def letter(c: Column, i: Column) -> Column:
-        out = F.when(c.rlike("[0-9]"), pick("0123456789", i)).when((kind == "secret") & c.rlike("[a-f]"), pick("abcdef", i))
+        out = F.when(c.rlike("[0-9]"), pick("0123456789", i)).when(kind.isin("secret", "ipv6") & c.rlike("[a-f]"), pick("abcdef", i))
         for script, letters in ALPHABETS.items():
             out = out.when(c.rlike(script), pick(letters, i))
         return out.otherwise(c)
