@@ -3,7 +3,8 @@
 Every entity found in a text is replaced by an invented one that looks alike: digits by digits, letters by letters
 of the same script and case, separators kept, valid octets in addresses, given names with an ending that suits the
 person's title. The replacement depends on a secret key and on the entity alone, so the same number, address or
-surname gets the same surrogate wherever it stands and however it is punctuated. Surrogates are checked over the
+surname gets the same surrogate wherever it stands and however it is punctuated. Names are found behind a title; where
+the same text mentions them again without one, they are replaced as well. Surrogates are checked over the
 whole corpus: if two entities would share one, or one would equal an entity that really occurs, another is drawn.
 
 All work is done by Spark's own column functions.
@@ -16,8 +17,14 @@ from pyspark.sql import functions as F
 
 from lockpulse.llm.scratch import written
 
-WOMEN = "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|Signora"
-MEN = "Mr|Herr|Señor|Monsieur|Signor"
+WOMEN = "Mrs|Ms|Miss|Frau|Señora|Señorita|Sra|Srta|Dra|Madame|Mme|Mlle|Signora"
+MEN = r"Mr|Herr|Señor|Sr|Monsieur|M(?=\.)|Signor"
+ANYONE = "Dr|Prof|Professor"
+TITLES = f"(?:{WOMEN}|{MEN}|{ANYONE})"
+#: A capitalised word; a possessive 's isn't part of it.
+WORD = r"\p{Lu}(?:\p{L}|['’-](?=\p{L}{2}))++"
+#: Words that begin a sentence after "Elm Dr." or "John Smith Sr." and are hardly ever names, unlike He, So or Le.
+NO_NAME = r"(?!(?:The|This|That|These|Those|There|They|It|Its|His|Our|Their|At|And|But|If|Is|For|From|With|When|While|After|Before|Then)(?!\p{L}))"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ALONE = r"(?<![\p{L}\p{N}])"
 HEX = "[0-9A-Fa-f]{1,4}"
@@ -42,12 +49,14 @@ KINDS = {
     "phone": ALONE + "(?:" + "|".join(PHONES) + ")",
     "national_id": ALONE + r"\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": ALONE + r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)",
-    "name": ALONE + rf"(?:{WOMEN}|{MEN})\.? \p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+)?",
+    "name": ALONE + rf"{TITLES}\.? {NO_NAME}{WORD}(?: {NO_NAME}{WORD})?",
 }
 PATTERN = "|".join(KINDS.values())
 #: Every entity but a name has a digit or an at sign. Most texts have neither and needn't be searched further.
 HINT = "[0-9@]"
-TITLE = rf"(?=[FHMS])(?:{WOMEN}|{MEN})\.? \p{{Lu}}"
+TITLE = rf"(?=[DFHMPS]){TITLES}\.? \p{{Lu}}"
+#: In texts with names, every other capitalised word is looked at as well: it may mention one of them again.
+WITH_WORDS = f"{PATTERN}|{ALONE}{WORD}"
 DIGITS_ONLY = ("phone", "national_id", "card")
 #: Letters to draw from, by the script of the letter that is replaced.
 ALPHABETS = {"[a-z]": "abcdefghijklmnopqrstuvwxyz", r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшэюя", r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω", r"\p{L}": "aeioubdfgklmnprst"}
@@ -71,7 +80,7 @@ def parts_of(entity: Column) -> Column:
     lead = F.when(kind == "phone", F.regexp_extract(entity, f"^({COUNTRY}|)", 1)).when(kind == "ipv6", F.substring(entity, 1, 1)).when(kind == "name", F.regexp_extract(entity, r"^(\p{L}+\.? )", 1)).otherwise("")
     tail = F.when(kind == "email", F.regexp_extract(entity, r"(\.\p{L}+)$", 1)).otherwise("")
     rest = F.substring(entity, F.length(lead) + 1, F.length(entity) - F.length(lead) - F.length(tail))
-    given = F.when(entity.rlike(f"^(?:{WOMEN})\\b"), "woman").otherwise("man")
+    given = F.when(entity.rlike(rf"^(?:{WOMEN})\.? "), "woman").when(entity.rlike(rf"^(?:{ANYONE})\.? "), "anyone").otherwise("man")
     words = F.split(rest, " ")
 
     def part(kind: Column, raw: Column) -> Column:
@@ -112,6 +121,13 @@ def entities(text: Column) -> Column:
     return F.when(text.rlike(HINT) | text.rlike(TITLE), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)))
 
 
+def names_in(text: Column) -> Column:
+    """The ``kind`` and ``key`` of each name that a text has behind a title; null if it has none."""
+    titled = F.filter(entities(text), lambda e: e.rlike(rf"^{TITLES}\.? "))
+    parts = F.flatten(F.transform(titled, lambda e: F.transform(parts_of(e)["parts"], lambda p: F.struct(p["kind"].alias("kind"), p["key"].alias("key")))))
+    return F.when(text.rlike(TITLE), F.array_distinct(parts))
+
+
 def occurring(df: DataFrame, text: str, *more: str) -> DataFrame:
     """The parts of all entities in the corpus: ``kind``, ``key`` and the columns ``more``; they may repeat."""
     found = df.select(*more, F.explode(entities(F.col(text))).alias("_entity"))
@@ -153,17 +169,34 @@ def with_surrogates(df: DataFrame, secret: str, key: str = "doc_id", text: str =
         out = out.join(own, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
         attempts = F.col("_attempts")
 
+    out = out.withColumn("_names", names_in(F.col(text)))
+    # what the text also has in small letters, such as young, is a common word
+    common = lambda n: F.regexp(F.col(text), F.concat(F.lit(ALONE), n["key"], F.lit(r"(?!\p{L})")))
+    out = out.withColumn("_names", F.when(F.size("_names") > 0, F.filter("_names", lambda n: ~common(n))))
+    named = F.size("_names") > 0
+
+    def is_word(entity: Column) -> Column:
+        return ~entity.rlike(r"[^\p{L}'’-]")
+
+    def mentioned(word: Column) -> Column:
+        """The name that a word repeats, or null."""
+        return F.get(F.filter("_names", lambda n: n["key"] == F.lower(word)), F.lit(0))
+
+    def new(kind: Column, raw: Column, key: Column) -> Column:
+        attempt = F.coalesce(F.try_element_at(attempts, F.concat_ws(":", kind, key)), F.lit(0))
+        return spelled(kind, raw, surrogate_key(kind, key, attempt, secret))
+
     def replaced(entity: Column) -> Column:
         whole = parts_of(entity)
+        return F.concat(whole["lead"], F.array_join(F.transform(whole["parts"], lambda p: new(p["kind"], p["raw"], p["key"])), " "), whole["tail"])
 
-        def new(p: Column) -> Column:
-            attempt = F.coalesce(F.try_element_at(attempts, F.concat_ws(":", p["kind"], p["key"])), F.lit(0))
-            return spelled(p["kind"], p["raw"], surrogate_key(p["kind"], p["key"], attempt, secret))
-
-        return F.concat(whole["lead"], F.array_join(F.transform(whole["parts"], new), " "), whole["tail"])
+    def rewritten(entity: Column) -> Column:
+        again = F.transform(F.array(mentioned(entity)), lambda n: F.when(n.isNull(), entity).otherwise(new(n["kind"], entity, n["key"])))
+        return F.when(is_word(entity), again[0]).otherwise(replaced(entity))
 
-    out = out.withColumn("_found", entities(F.col(text)))
-    between = F.split(F.col(text), PATTERN, -1)
-    changed = F.array_join(F.zip_with(between, F.transform("_found", replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    out = out.withColumn("_found", F.when(named, F.regexp_extract_all(F.col(text), F.lit(WITH_WORDS), F.lit(0))).otherwise(entities(F.col(text))))
+    between = F.when(named, F.split(F.col(text), WITH_WORDS, -1)).otherwise(F.split(F.col(text), PATTERN, -1))
+    changed = F.array_join(F.zip_with(between, F.transform("_found", rewritten), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     out = out.withColumn(text, F.when(F.size("_found") > 0, changed).otherwise(F.col(text)))
-    return out.select(*[f"`{c}`" for c in columns], F.when(F.size("_found") > 0, F.size("_found")).otherwise(0).alias("n_replaced"))
+    n_replaced = F.size(F.filter("_found", lambda e: ~is_word(e) | mentioned(e).isNotNull()))
+    return out.select(*[f"`{c}`" for c in columns], F.when(F.size("_found") > 0, n_replaced).otherwise(0).alias("n_replaced"))
