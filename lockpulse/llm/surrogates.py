@@ -58,6 +58,8 @@ TITLE = rf"(?=[DFHMPS]){TITLES}\.? \p{{Lu}}"
 #: In texts with names, every other capitalised word is looked at as well: it may mention one of them again.
 WITH_WORDS = f"{PATTERN}|{ALONE}{WORD}"
 DIGITS_ONLY = ("phone", "national_id", "card")
+#: After so many surrogates that were taken, those of the same length count as used up.
+DRAWS = 8
 #: Letters to draw from, by the script of the letter that is replaced.
 ALPHABETS = {"[a-z]": "abcdefghijklmnopqrstuvwxyz", r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшэюя", r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω", r"\p{L}": "aeioubdfgklmnprst"}
 
@@ -92,7 +94,8 @@ def parts_of(entity: Column) -> Column:
 
 
 def surrogate_key(kind: Column, key: Column, attempt: Column, secret: str) -> Column:
-    """The key of the entity that takes this one's place."""
+    """The key of the entity that takes this one's place. It is a letter or digit longer for every ``DRAWS`` attempts."""
+    key = F.concat(key, F.repeat(F.substring(key, -1, 1), F.floor(attempt / DRAWS).cast("int")))
     digest = F.concat(*[F.sha2(F.concat_ws("\x1f", F.lit(secret), F.lit(str(n)), kind, attempt.cast("string"), key), 256) for n in (0, 1)])
     draw = lambda i: F.conv(F.substring(digest, (i % 64) * 2 + 1, F.lit(2)), 16, 10).cast("int")
     pick = lambda letters, i: F.substring(F.lit(letters), draw(i) % len(letters) + 1, F.lit(1))
@@ -110,10 +113,12 @@ def surrogate_key(kind: Column, key: Column, attempt: Column, secret: str) -> Co
 
 
 def spelled(kind: Column, raw: Column, key: Column) -> Column:
-    """Write ``key`` with the separators and the capitals of ``raw``."""
+    """Write ``key`` with the separators and the capitals of ``raw``; what it is longer by comes last."""
     digits = F.transform(F.split(raw, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(key, F.length(F.regexp_replace(F.substring(raw, F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c))
     letters = F.transform(F.split(raw, ""), lambda c, i: F.when(c != F.lower(c), F.upper(F.substring(key, i + 1, F.lit(1)))).otherwise(F.substring(key, i + 1, F.lit(1))))
-    return F.when(kind == "ip", key).otherwise(F.array_join(F.when(kind.isin(*DIGITS_ONLY), digits).otherwise(letters), ""))
+    used = F.when(kind.isin(*DIGITS_ONLY), F.length(F.regexp_replace(raw, r"\D", ""))).otherwise(F.length(raw))
+    more = F.substring(key, used + 1, F.length(key))
+    return F.when(kind == "ip", key).otherwise(F.concat(F.array_join(F.when(kind.isin(*DIGITS_ONLY), digits).otherwise(letters), ""), more))
 
 
 def entities(text: Column) -> Column:
@@ -145,8 +150,6 @@ def redrawn(df: DataFrame, text: str, secret: str) -> DataFrame:
         owner = drawn.groupBy("kind", "new").agg(F.min(F.struct("attempt", "key")).alias("owner"))
         judged = drawn.join(owner, ["kind", "new"]).join(taken, ["kind", "new"], "left")
         clash = F.col("is_real").isNotNull() | (F.col("owner.key") != F.col("key"))
-        # a one-letter name or the like may have no free surrogate of its form
-        clash = clash & (F.col("attempt") < 64)
         judged = written(judged.select("kind", "key", "attempt", clash.alias("clash")))
         if judged.where("clash").isEmpty():
             return judged.where("attempt > 0").select("kind", "key", "attempt")
