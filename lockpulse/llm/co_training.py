@@ -1,26 +1,34 @@
 """Document classifiers by co-training on two views.
 
 One classifier sees only the text, the other only the page's metadata. Both start from the labelled documents. In
-each round, each labels the unlabelled documents that it is surest of, for the other to learn from. In the end both
+each round, each labels the unlabelled documents that it is surest of, for the other to learn from. All unlabelled
+documents take part: executors score them and add up the gradients, so none of them reaches the driver. In the end both
 are calibrated on labelled documents that neither has seen, and combined into one probability.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from lockpulse.llm.benchmark_text import split_words
+from lockpulse.llm.scratch import written
 from lockpulse.llm.texts import map_texts
 
 TEXT_SIZE, METADATA_SIZE = 1 << 18, 1 << 12
 UPPER, SYMBOLS, DIGITS = bytes(range(65, 91)), b"!#$%&*<>|=_/\\{}[]", bytes(range(48, 58))
+SIZES = (TEXT_SIZE, METADATA_SIZE)
+DECAY = 1e-4
+#: Scores from -40 to 40 are counted in steps of a hundredth.
+STEPS, MIDDLE = 100, 4_000
+NONE = 2
 
 
 @dataclass
@@ -87,17 +95,16 @@ def chance(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -40, 40)))
 
 
-def fit(features: Features, labels: np.ndarray, size: int, steps: int = 40, decay: float = 1e-4, memory: int = 8) -> Linear:
-    """Minimise the mean logistic loss plus ``decay`` / 2 times the squared weights by limited-memory BFGS."""
+def losses(model: Linear, features: Features, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """The logistic loss added up over all documents, and its slope by each weight and the bias."""
     owner = np.repeat(np.arange(len(features)), np.diff(features.ends, prepend=0))
+    score = model(features)
+    error = chance(score) - labels
+    return np.logaddexp(0, score).sum() - score @ labels, np.append(np.bincount(features.flat, error[owner], len(model.weights)), error.sum())
 
-    def loss(w: np.ndarray) -> tuple[float, np.ndarray]:
-        score = Linear(w[:-1], w[-1])(features)
-        error = (chance(score) - labels) / len(labels)
-        slope = np.append(np.bincount(features.flat, error[owner], size) + decay * w[:-1], error.sum())
-        return np.logaddexp(0, score).mean() - (score * labels).mean() + decay / 2 * (w[:-1] @ w[:-1]), slope
 
-    w = np.zeros(size + 1)
+def minimised(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], w: np.ndarray, steps: int, memory: int = 8) -> np.ndarray:
+    """Follow ``loss``, which returns a value and its slope, down from ``w`` by limited-memory BFGS."""
     value, slope = loss(w)
     past: list[tuple[np.ndarray, np.ndarray]] = []
     for _ in range(steps):
@@ -118,6 +125,17 @@ def fit(features: Features, labels: np.ndarray, size: int, steps: int = 40, deca
         if move @ change <= 1e-14:
             break
         past = [*past[1 - memory :], (move, change)]
+    return w
+
+
+def fit(features: Features, labels: np.ndarray, size: int, steps: int = 40) -> Linear:
+    """Minimise the mean logistic loss plus ``DECAY`` / 2 times the squared weights."""
+
+    def loss(w: np.ndarray) -> tuple[float, np.ndarray]:
+        value, slope = losses(Linear(w[:-1], w[-1]), features, labels)
+        return value / len(labels) + DECAY / 2 * (w[:-1] @ w[:-1]), slope / len(labels) + DECAY * np.append(w[:-1], 0)
+
+    w = minimised(loss, np.zeros(size + 1), steps)
     return Linear(w[:-1], w[-1])
 
 
@@ -144,66 +162,159 @@ def calibrated(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return out
 
 
-def co_train(text: Features, metadata: Features, labels: np.ndarray, rounds: int = 3, share: float = 0.1, sure: float = 0.9) -> Combined | None:
-    """Train on documents of which some have a label, 0 or 1; the others have NaN.
+def unpacked(column: pa.Array) -> Features:
+    """Features from the bytes of 32-bit numbers."""
+    own = column.to_pylist()
+    return Features(np.frombuffer(b"".join(own), np.int32), np.cumsum([len(x) // 4 for x in own], dtype=np.int64))
+
+
+def added_up(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all batches of ``measure``, an array of ``size`` numbers; a few partial sums reach the driver."""
+    schema = StructType([StructField("sum", BinaryType())])
+
+    def add(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for x in arrays:
+            total += x
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sum"])
+
+    parts = df.mapInArrow(lambda batches: add(measure(b) for b in batches if len(b)), schema)
+    few = parts.repartition(4).mapInArrow(lambda batches: add(np.frombuffer(x, float) for b in batches for x in b.column(0).to_pylist()), schema)
+    return sum((np.frombuffer(r[0], float) for r in few.toLocalIterator()), np.zeros(size))
 
-    A fifth of the labelled documents is kept aside for calibration. In each round each view labels up to ``share``
-    of the unlabelled documents for the other, those that it is surest of and at least ``sure``. Without labels of both
-    kinds there is nothing to learn, and the result is None.
+
+def cutoffs(counts: np.ndarray, share: float, sure: float) -> tuple[float, float]:
+    """Below which score a document surely has the label 0, and from which on 1.
+
+    Of the documents that lean to a label the surest ``share`` is taken, so that a rare label has its part.
     """
-    known = np.flatnonzero(~np.isnan(labels))
-    aside, own = known[::5], np.setdiff1d(known, known[::5])
-    if min(len(set(labels[aside])), len(set(labels[own]))) < 2:
-        return None
-    views = ((text, TEXT_SIZE), (metadata, METADATA_SIZE))
-    taught = [{int(r): labels[r] for r in own} for _ in views]
-    free = np.flatnonzero(np.isnan(labels))
-    for turn in range(rounds + 1):
-        models = [fit(view.of(np.array(list(t))), np.array(list(t.values())), size) for (view, size), t in zip(views, taught, strict=True)]
-        if turn == rounds or not len(free):
-            break
-        used: set[int] = set()
-        for k, (view, _) in enumerate(views):
-            p = chance(models[k](view.of(free)))
-            certainty = np.maximum(p, 1 - p)
-            best = np.argsort(-certainty, kind="stable")[: int(len(free) * share)]
-            best = best[certainty[best] >= sure]
-            taught[1 - k].update(zip(free[best].tolist(), (p[best] > 0.5).astype(float).tolist(), strict=True))
-            used.update(free[best].tolist())
-        free = np.array([r for r in free.tolist() if r not in used], np.int64)
-    scores = np.column_stack([m(view.of(aside)) for m, (view, _) in zip(models, views, strict=True)])
-    return Combined(*models, calibrated(scores, labels[aside]))
+    least = int(np.ceil(np.log(sure / (1 - sure)) * STEPS))
+
+    def reach(outward: np.ndarray) -> int:
+        beyond = np.cumsum(outward[::-1])[::-1]
+        return max(least, int(np.searchsorted(-beyond, -share * beyond[0], side="right")) - 1)
+
+    return -reach(counts[:MIDDLE][::-1]) / STEPS, reach(counts[MIDDLE:]) / STEPS
+
+
+def exchanged(pool: DataFrame, models: list[list[Linear]], targets: list[str], share: float, sure: float) -> DataFrame:
+    """The unlabelled documents that a view is sure of, with ``_labels``: for each target and view what it is taught."""
+    shared = pool.sparkSession.sparkContext.broadcast(models)
+
+    def scores(batch: pa.RecordBatch) -> np.ndarray:
+        """By target, view and document; NaN where the target is known."""
+        views = [unpacked(batch.column(c)) for c in ("_text", "_pages")]
+        free = [batch.column(t).is_null().to_numpy(zero_copy_only=False) for t in targets]
+        return np.array([[np.where(f, np.clip(m(v), -39.99, 39.99), np.nan) for m, v in zip(own, views, strict=True)] for own, f in zip(shared.value, free, strict=True)])
+
+    def counts(batch: pa.RecordBatch) -> np.ndarray:
+        flat = scores(batch).reshape(2 * len(targets), -1)
+        return np.concatenate([np.bincount(np.floor(s[~np.isnan(s)] * STEPS).astype(np.int64) + MIDDLE, minlength=2 * MIDDLE) for s in flat])
+
+    found = added_up(pool, counts, 4 * MIDDLE * len(targets)).reshape(len(targets), 2, -1)
+    limits = np.array([[cutoffs(c, share, sure) for c in own] for own in found])[..., None]
+
+    def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            s = scores(batch)
+            labels = np.where(s >= limits[:, :, 1], 1, np.where(s < limits[:, :, 0], 0, NONE)).astype(np.uint8)
+            # each view learns from the other
+            labels = np.ascontiguousarray(labels[:, ::-1].reshape(2 * len(targets), -1).T)
+            some = np.flatnonzero((labels != NONE).any(1))
+            kept = batch.select(["_text", "_pages"]).take(pa.array(some))
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array([labels[i].tobytes() for i in some], pa.binary())], names=["_text", "_pages", "_labels"])
+
+    return written(pool.mapInArrow(teach, StructType([StructField(n, BinaryType()) for n in ("_text", "_pages", "_labels")])), "taught")
+
+
+def refit(taught: DataFrame, models: list[list[Linear]], own: list[list[tuple[Features, np.ndarray]]], steps: int = 12) -> list[list[Linear]]:
+    """Fit all views at once to their labelled documents and to what they are ``taught``, which counts as much at most."""
+    sizes = [n + 1 for _ in models for n in SIZES]
+    ends = np.cumsum(sizes)
+    flat = [x for pair in own for x in pair]
+    context = taught.sparkSession.sparkContext
+
+    def split(w: np.ndarray) -> list[Linear]:
+        return [Linear(x[:-1], x[-1]) for x in np.split(w, ends[:-1])]
+
+    def lessons(batch: pa.RecordBatch) -> Iterator[tuple[int, Features, np.ndarray]]:
+        views = [unpacked(batch.column(c)) for c in ("_text", "_pages")]
+        labels = np.frombuffer(b"".join(batch.column("_labels").to_pylist()), np.uint8).reshape(len(batch), -1)
+        for k in range(len(sizes)):
+            rows = np.flatnonzero(labels[:, k] != NONE)
+            yield k, views[k % 2].of(rows), labels[rows, k].astype(float)
+
+    number = added_up(taught, lambda batch: np.array([len(y) for _, _, y in lessons(batch)]), len(sizes))
+    known = np.array([len(y) for _, y in flat])
+    weight = np.minimum(1, known / np.maximum(number, 1))
+
+    def loss(w: np.ndarray) -> tuple[float, np.ndarray]:
+        shared = context.broadcast(w)
+
+        def measure(batch: pa.RecordBatch) -> np.ndarray:
+            now = split(shared.value)
+            each = [losses(now[k], x, y) for k, x, y in lessons(batch)]
+            return np.concatenate([*(slope for _, slope in each), [value for value, _ in each]])
+
+        total = added_up(taught, measure, len(w) + len(sizes))
+        shared.destroy()
+        value, slopes = 0.0, []
+        for k, (model, (x, y), slope) in enumerate(zip(split(w), flat, np.split(total[: len(w)], ends[:-1]), strict=True)):
+            a, b = losses(model, x, y)
+            n = known[k] + weight[k] * number[k]
+            value += (a + weight[k] * total[len(w) + k]) / n + DECAY / 2 * (model.weights @ model.weights)
+            slopes.append((b + weight[k] * slope) / n + DECAY * np.append(model.weights, 0))
+        return value, np.concatenate(slopes)
+
+    done = split(minimised(loss, np.concatenate([np.append(m.weights, m.bias) for pair in models for m in pair]), steps, 5))
+    return [done[i : i + 2] for i in range(0, len(done), 2)]
 
 
 def train(
     df: DataFrame, labels: DataFrame, targets: Sequence[str], key: str = "doc_id", text: str = "text",
-    metadata: Sequence[str] = ("source", "lang", "n_chars"), max_labelled: int = 8_000, max_unlabelled: int = 4_000,
+    metadata: Sequence[str] = ("source", "lang", "n_chars"), max_labelled: int = 8_000, rounds: int = 3, share: float = 0.1, sure: float = 0.9,
 ) -> dict[str, Combined | None]:
-    """One pair of views for each column of ``labels`` named in ``targets``.
+    """One pair of views for each column of ``labels`` named in ``targets``, whose values are 0, 1 or null for unknown.
 
-    Learns from about ``max_labelled`` labelled and ``max_unlabelled`` other documents, picked by a hash of ``key``;
-    only their features reach the driver. Null labels count as missing.
+    Starts from about ``max_labelled`` labelled documents, picked by a hash of ``key``; only their features reach the
+    driver. A fifth of them is kept aside for calibration. In each round each view labels for the other those of all
+    unlabelled documents that it is surest of: a further ``share`` of them, if it is at least ``sure``. A target without
+    labels of both kinds has nothing to learn, and gets None.
     """
-    known = labels.select(key, *targets).dropDuplicates([key])
-    n_labelled, n_all = known.count(), df.count()
-    pick = lambda most, n: F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < min(1.0, most / max(n, 1)) * 1_000_000
-    columns = [key, text, *metadata]
-    chosen = df.select(*columns).join(known.where(pick(max_labelled, n_labelled)), key)
-    other = df.select(*columns).where(pick(max_unlabelled, n_all)).join(known.select(key), key, "left_anti")
 
     def start() -> Callable:
-        def work(texts: list) -> list:
-            own = text_features(texts)
-            return [np.split(own.flat.astype(np.int32), own.ends[:-1])]
+        def work(texts: list, *columns: list) -> list:
+            return [[x.astype(np.int32).tobytes() for x in np.split(f.flat, f.ends[:-1])] for f in (text_features(texts), metadata_features(*columns))]
 
         return work
 
-    both = chosen.unionByName(other, allowMissingColumns=True)
-    rows = map_texts(both, text, [StructField("_features", ArrayType(IntegerType()))], start, [key, *metadata, *targets]).toPandas().sort_values(key)
-    if not len(rows):
+    known = labels.select(key, *targets).dropDuplicates([key])
+    level = min(1.0, max_labelled / max(known.count(), 1)) * 1_000_000
+    documents = written(map_texts(df, text, [StructField("_text", BinaryType()), StructField("_pages", BinaryType())], start, [key], also=metadata), "features")
+    rows = documents.join(known.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < level), key).toPandas().sort_values(key)
+    views = [unpacked(pa.array(rows[c], pa.binary())) for c in ("_text", "_pages")]
+    own, aside = {}, {}
+    for t in targets:
+        values = rows[t].to_numpy(float, na_value=np.nan)
+        with_label = np.flatnonzero(~np.isnan(values))
+        apart, rest = with_label[::5], np.setdiff1d(with_label, with_label[::5])
+        if min(len(set(values[apart])), len(set(values[rest]))) == 2:
+            own[t] = [(v.of(rest), values[rest]) for v in views]
+            aside[t] = [v.of(apart) for v in views], values[apart]
+    if not own:
         return dict.fromkeys(targets)
-    words, pages = packed(rows["_features"]), metadata_features(*(rows[c].tolist() for c in metadata))
-    return {t: co_train(words, pages, rows[t].to_numpy(float, na_value=np.nan)) for t in targets}
+    models = [[fit(x, y, size) for (x, y), size in zip(pair, SIZES, strict=True)] for pair in own.values()]
+    unknown = " or ".join(f"`{t}` is null" for t in own)
+    pool = documents.join(known, key, "left").where(unknown).select("_text", "_pages", *own)
+    for turn in range(rounds):
+        taught = exchanged(pool, models, list(own), share * (turn + 1), sure)
+        if taught.isEmpty():
+            break
+        models = refit(taught, models, list(own.values()))
+    out: dict[str, Combined | None] = dict.fromkeys(targets)
+    for (t, (features, values)), pair in zip(aside.items(), models, strict=True):
+        out[t] = Combined(*pair, calibrated(np.column_stack([m(x) for m, x in zip(pair, features, strict=True)]), values))
+    return out
 
 
 def score(df: DataFrame, models: dict[str, Combined | None], text: str = "text", metadata: Sequence[str] = ("source", "lang", "n_chars"), keep: list[str] | None = None) -> DataFrame:
