@@ -10,7 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockpulse.llm import benchmark_text, bpe, chat, co_training, language_id, quality_rules, simhash, suffix_dedup, surrogates
+from lockpulse.llm import benchmark_text, bpe, chat, co_training, language_id, periodic_runs, quality_rules, simhash, suffix_dedup, surrogates, url_filter, whitening
+
+#: Which sites to take pages from, by host and path.
+SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +103,50 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document occurred before, and a digest of what is left."""
     left = suffix_dedup.without_repeats(table(spark, folder, "documents"), keep=["doc_id"])
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_components(vectors: DataFrame) -> DataFrame:
+    """One row for each vector of whole numbers and principal component, with the whitened vector's entry there.
+
+    ``deviation`` is the squared distance from the mean times the squared number of vectors, which is a whole number
+    too; null if it doesn't fit 64 bits.
+    """
+    model = whitening.fit(vectors, "vector")
+    white = whitening.whiten(vectors.select("vec_id", "vector"), model, "vector")
+    number, sums, shares, error = (0, [], [], 0.0) if model is None else (model.count, model.sums.tolist(), model.explained.tolist(), whitening.error(vectors, model, "vector"))
+    apart = F.zip_with("vector", F.lit(sums).cast("array<long>"), lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(number)), total))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    each = white.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(number).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(shares).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def periodic_runs_found(documents: DataFrame) -> DataFrame:
+    """How many runs of repeated words each document has, its longest one, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.with_runs(documents, keep=["doc_id"])
+    # the greatest length first, then the smallest start and period
+    longest = F.element_at(F.array_sort(F.transform("runs", lambda r: F.struct((-r["length"]).alias("length"), r["start"].alias("start"), r["period"].alias("period")))), 1)
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    read = found.withColumn("_longest", F.when(F.size("runs") > 0, longest))
+    return read.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("_longest.start").alias("start"),
+        (-F.col("_longest.length")).alias("length"),
+        F.col("_longest.period").alias("period"),
+        F.expr("-1000 * _longest.length div _longest.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each page, by the site rules or else by the words in its address."""
+    return url_filter.judge(table(spark, folder, "pages"), SITE_RULES, table(spark, folder, "documents"), keep=["page_id"])
