@@ -2,8 +2,10 @@
 
 One classifier sees only the text, the other only the page's metadata. Both start from the labelled documents. In
 each round, each labels the unlabelled documents that it is surest of, for the other to learn from. All unlabelled
-documents take part: executors score them and add up the gradients, so none of them reaches the driver. In the end both
-are calibrated on labelled documents that neither has seen, and combined into one probability.
+documents take part: executors score them and count how often each feature comes with each label, so that only counts
+reach the driver. What the counts say of a feature is where its weight starts from, and what it keeps if no labelled
+document has it. In the end both classifiers are calibrated on labelled documents that neither has seen, and combined into
+one probability.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 
 from lockpulse.llm.benchmark_text import split_words
 from lockpulse.llm.scratch import written
@@ -28,7 +30,6 @@ SIZES = (TEXT_SIZE, METADATA_SIZE)
 DECAY = 1e-4
 #: Scores from -40 to 40 are counted in steps of a hundredth.
 STEPS, MIDDLE = 100, 4_000
-NONE = 2
 
 
 @dataclass
@@ -128,14 +129,15 @@ def minimised(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], w: np.ndar
     return w
 
 
-def fit(features: Features, labels: np.ndarray, size: int, steps: int = 40) -> Linear:
-    """Minimise the mean logistic loss plus ``DECAY`` / 2 times the squared weights."""
+def fit(features: Features, labels: np.ndarray, start: Linear, steps: int = 40) -> Linear:
+    """Minimise the mean logistic loss plus ``DECAY`` / 2 times the squared distance of the weights from those of ``start``."""
 
     def loss(w: np.ndarray) -> tuple[float, np.ndarray]:
         value, slope = losses(Linear(w[:-1], w[-1]), features, labels)
-        return value / len(labels) + DECAY / 2 * (w[:-1] @ w[:-1]), slope / len(labels) + DECAY * np.append(w[:-1], 0)
+        away = w[:-1] - start.weights
+        return value / len(labels) + DECAY / 2 * (away @ away), slope / len(labels) + DECAY * np.append(away, 0)
 
-    w = minimised(loss, np.zeros(size + 1), steps)
+    w = minimised(loss, np.append(start.weights, start.bias), steps)
     return Linear(w[:-1], w[-1])
 
 
@@ -169,18 +171,28 @@ def unpacked(column: pa.Array) -> Features:
 
 
 def added_up(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
-    """The sum over all batches of ``measure``, an array of ``size`` numbers; a few partial sums reach the driver."""
-    schema = StructType([StructField("sum", BinaryType())])
+    """The sum over all batches of ``measure``, an array of ``size`` counts. Spark adds them up place by place."""
+    counts = StructType([StructField("at", LongType()), StructField("n", LongType())])
 
-    def add(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
-        for x in arrays:
-            total += x
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sum"])
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            if len(batch):
+                total += measure(batch)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"at": some, "n": total[some]})
 
-    parts = df.mapInArrow(lambda batches: add(measure(b) for b in batches if len(b)), schema)
-    few = parts.repartition(4).mapInArrow(lambda batches: add(np.frombuffer(x, float) for b in batches for x in b.column(0).to_pylist()), schema)
-    return sum((np.frombuffer(r[0], float) for r in few.toLocalIterator()), np.zeros(size))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"packed": [np.stack([batch.column(0), batch.column(1)]).tobytes()]})
+
+    # written, so that the shuffle's files go before the next pass begins
+    summed = written(df.mapInArrow(add, counts).groupBy("at").agg(F.sum("n").alias("n")).mapInArrow(pack, StructType([StructField("packed", BinaryType())])), "counts")
+    out = np.zeros(size, np.int64)
+    for row in summed.toLocalIterator():
+        at, n = np.frombuffer(row["packed"], np.int64).reshape(2, -1)
+        out[at] = n
+    return out
 
 
 def cutoffs(counts: np.ndarray, share: float, sure: float) -> tuple[float, float]:
@@ -197,77 +209,50 @@ def cutoffs(counts: np.ndarray, share: float, sure: float) -> tuple[float, float
     return -reach(counts[:MIDDLE][::-1]) / STEPS, reach(counts[MIDDLE:]) / STEPS
 
 
-def exchanged(pool: DataFrame, models: list[list[Linear]], targets: list[str], share: float, sure: float) -> DataFrame:
-    """The unlabelled documents that a view is sure of, with ``_labels``: for each target and view what it is taught."""
+def taught(pool: DataFrame, models: list[list[Linear]], targets: list[str], share: float, sure: float) -> list[list[np.ndarray]]:
+    """For each target and view, how often each feature, and last of all any document, was labelled 0 and 1 by the other view.
+
+    Only documents of which a view is sure get a label from it, and only where the target is unknown.
+    """
     shared = pool.sparkSession.sparkContext.broadcast(models)
 
-    def scores(batch: pa.RecordBatch) -> np.ndarray:
-        """By target, view and document; NaN where the target is known."""
-        views = [unpacked(batch.column(c)) for c in ("_text", "_pages")]
+    def views(batch: pa.RecordBatch) -> tuple[list[Features], np.ndarray]:
+        """The features, and the scores by target, view and document; NaN where the target is known."""
+        both = [unpacked(batch.column(c)) for c in ("_text", "_pages")]
         free = [batch.column(t).is_null().to_numpy(zero_copy_only=False) for t in targets]
-        return np.array([[np.where(f, np.clip(m(v), -39.99, 39.99), np.nan) for m, v in zip(own, views, strict=True)] for own, f in zip(shared.value, free, strict=True)])
+        return both, np.array([[np.where(f, np.clip(m(v), -39.99, 39.99), np.nan) for m, v in zip(own, both, strict=True)] for own, f in zip(shared.value, free, strict=True)])
 
-    def counts(batch: pa.RecordBatch) -> np.ndarray:
-        flat = scores(batch).reshape(2 * len(targets), -1)
+    def spread(batch: pa.RecordBatch) -> np.ndarray:
+        flat = views(batch)[1].reshape(2 * len(targets), -1)
         return np.concatenate([np.bincount(np.floor(s[~np.isnan(s)] * STEPS).astype(np.int64) + MIDDLE, minlength=2 * MIDDLE) for s in flat])
 
-    found = added_up(pool, counts, 4 * MIDDLE * len(targets)).reshape(len(targets), 2, -1)
-    limits = np.array([[cutoffs(c, share, sure) for c in own] for own in found])[..., None]
+    found = added_up(pool, spread, 4 * MIDDLE * len(targets)).reshape(len(targets), 2, -1)
+    limits = np.array([[cutoffs(c, share, sure) for c in own] for own in found])
 
-    def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            s = scores(batch)
-            labels = np.where(s >= limits[:, :, 1], 1, np.where(s < limits[:, :, 0], 0, NONE)).astype(np.uint8)
-            # each view learns from the other
-            labels = np.ascontiguousarray(labels[:, ::-1].reshape(2 * len(targets), -1).T)
-            some = np.flatnonzero((labels != NONE).any(1))
-            kept = batch.select(["_text", "_pages"]).take(pa.array(some))
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array([labels[i].tobytes() for i in some], pa.binary())], names=["_text", "_pages", "_labels"])
-
-    return written(pool.mapInArrow(teach, StructType([StructField(n, BinaryType()) for n in ("_text", "_pages", "_labels")])), "taught")
-
-
-def refit(taught: DataFrame, models: list[list[Linear]], own: list[list[tuple[Features, np.ndarray]]], steps: int = 12) -> list[list[Linear]]:
-    """Fit all views at once to their labelled documents and to what they are ``taught``, which counts as much at most."""
-    sizes = [n + 1 for _ in models for n in SIZES]
-    ends = np.cumsum(sizes)
-    flat = [x for pair in own for x in pair]
-    context = taught.sparkSession.sparkContext
-
-    def split(w: np.ndarray) -> list[Linear]:
-        return [Linear(x[:-1], x[-1]) for x in np.split(w, ends[:-1])]
-
-    def lessons(batch: pa.RecordBatch) -> Iterator[tuple[int, Features, np.ndarray]]:
-        views = [unpacked(batch.column(c)) for c in ("_text", "_pages")]
-        labels = np.frombuffer(b"".join(batch.column("_labels").to_pylist()), np.uint8).reshape(len(batch), -1)
-        for k in range(len(sizes)):
-            rows = np.flatnonzero(labels[:, k] != NONE)
-            yield k, views[k % 2].of(rows), labels[rows, k].astype(float)
-
-    number = added_up(taught, lambda batch: np.array([len(y) for _, _, y in lessons(batch)]), len(sizes))
-    known = np.array([len(y) for _, y in flat])
-    weight = np.minimum(1, known / np.maximum(number, 1))
-
-    def loss(w: np.ndarray) -> tuple[float, np.ndarray]:
-        shared = context.broadcast(w)
+    def lessons(batch: pa.RecordBatch) -> np.ndarray:
+        both, scores = views(batch)
+        out = []
+        for k, (own, (low, high)) in enumerate(zip(scores.reshape(-1, len(batch)), limits.reshape(-1, 2), strict=True)):
+            other = 1 - k % 2
+            for rows in (np.flatnonzero(own < low), np.flatnonzero(own >= high)):
+                out += [np.bincount(both[other].of(rows).flat, minlength=SIZES[other]), [len(rows)]]
+        return np.concatenate(out)
 
-        def measure(batch: pa.RecordBatch) -> np.ndarray:
-            now = split(shared.value)
-            each = [losses(now[k], x, y) for k, x, y in lessons(batch)]
-            return np.concatenate([*(slope for _, slope in each), [value for value, _ in each]])
+    sizes = [SIZES[other] + 1 for _ in targets for other in (1, 0) for _ in (0, 1)]
+    parts = np.split(added_up(pool, lessons, sum(sizes)), np.cumsum(sizes)[:-1])
+    by_text, by_pages = ([np.stack(parts[i : i + 2]) for i in range(k, len(parts), 4)] for k in (0, 2))
+    return [[x, y] for x, y in zip(by_pages, by_text, strict=True)]
 
-        total = added_up(taught, measure, len(w) + len(sizes))
-        shared.destroy()
-        value, slopes = 0.0, []
-        for k, (model, (x, y), slope) in enumerate(zip(split(w), flat, np.split(total[: len(w)], ends[:-1]), strict=True)):
-            a, b = losses(model, x, y)
-            n = known[k] + weight[k] * number[k]
-            value += (a + weight[k] * total[len(w) + k]) / n + DECAY / 2 * (model.weights @ model.weights)
-            slopes.append((b + weight[k] * slope) / n + DECAY * np.append(model.weights, 0))
-        return value, np.concatenate(slopes)
 
-    done = split(minimised(loss, np.concatenate([np.append(m.weights, m.bias) for pair in models for m in pair]), steps, 5))
-    return [done[i : i + 2] for i in range(0, len(done), 2)]
+def refit(features: Features, labels: np.ndarray, counts: np.ndarray) -> Linear:
+    """Fit a view to its labelled documents, starting from what the ``counts`` of these and of taught documents say."""
+    for label in (0, 1):
+        rows = np.flatnonzero(labels == label)
+        counts[label] += np.append(np.bincount(features.of(rows).flat, minlength=counts.shape[1] - 1), len(rows))
+    share = (counts[:, :-1] + 1) / (counts[:, -1:] + 2)
+    ratio = np.log(share[1] / share[0])
+    factor, bias = calibrated(Linear(ratio, 0.0)(features)[:, None], labels)
+    return fit(features, labels, Linear(max(factor, 0.0) * ratio, bias))
 
 
 def train(
@@ -279,7 +264,8 @@ def train(
     Starts from about ``max_labelled`` labelled documents, picked by a hash of ``key``; only their features reach the
     driver. A fifth of them is kept aside for calibration. In each round each view labels for the other those of all
     unlabelled documents that it is surest of: a further ``share`` of them, if it is at least ``sure``. A target without
-    labels of both kinds has nothing to learn, and gets None.
+    labels of both kinds has nothing to learn, and gets None. Null texts count as empty, documents that share a key as several.
+    A document whose labels contradict each other counts as unlabelled, as does one without a key.
     """
 
     def start() -> Callable:
@@ -288,10 +274,13 @@ def train(
 
         return work
 
-    known = labels.select(key, *targets).dropDuplicates([key])
+    agreed = [F.when(F.min(t) == F.max(t), F.min(t)).alias(t) for t in targets]
+    known = labels.where(F.col(key).isNotNull()).groupBy(key).agg(*agreed)
     level = min(1.0, max_labelled / max(known.count(), 1)) * 1_000_000
-    documents = written(map_texts(df, text, [StructField("_text", BinaryType()), StructField("_pages", BinaryType())], start, [key], also=metadata), "features")
-    rows = documents.join(known.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < level), key).toPandas().sort_values(key)
+    features = map_texts(df, text, [StructField("_text", BinaryType()), StructField("_pages", BinaryType())], start, [key], also=metadata)
+    documents = written(features.join(known.withColumn("_known", F.lit(True)), key, "left"), "features")
+    sample = documents.where(F.col("_known") & (F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < level))
+    rows = sample.select(key, "_text", "_pages", *targets).toPandas().sort_values(key)
     views = [unpacked(pa.array(rows[c], pa.binary())) for c in ("_text", "_pages")]
     own, aside = {}, {}
     for t in targets:
@@ -303,14 +292,11 @@ def train(
             aside[t] = [v.of(apart) for v in views], values[apart]
     if not own:
         return dict.fromkeys(targets)
-    models = [[fit(x, y, size) for (x, y), size in zip(pair, SIZES, strict=True)] for pair in own.values()]
-    unknown = " or ".join(f"`{t}` is null" for t in own)
-    pool = documents.join(known, key, "left").where(unknown).select("_text", "_pages", *own)
+    models = [[fit(x, y, Linear(np.zeros(size), 0.0)) for (x, y), size in zip(pair, SIZES, strict=True)] for pair in own.values()]
+    pool = documents.where(" or ".join(f"`{t}` is null" for t in own)).select("_text", "_pages", *own)
     for turn in range(rounds):
-        taught = exchanged(pool, models, list(own), share * (turn + 1), sure)
-        if taught.isEmpty():
-            break
-        models = refit(taught, models, list(own.values()))
+        counts = taught(pool, models, list(own), share * (turn + 1), sure)
+        models = [[refit(x, y, c) for (x, y), c in zip(pair, two, strict=True)] for pair, two in zip(own.values(), counts, strict=True)]
     out: dict[str, Combined | None] = dict.fromkeys(targets)
     for (t, (features, values)), pair in zip(aside.items(), models, strict=True):
         out[t] = Combined(*pair, calibrated(np.column_stack([m(x) for m, x in zip(pair, features, strict=True)]), values))
