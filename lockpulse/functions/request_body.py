@@ -27,6 +27,9 @@ MALFORMED = "malformed_body"
 MISSING = "missing_parameter"
 INVALID = "invalid_parameter"
 
+#: What Spark would otherwise accept beside JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _LONG_LIMIT = 9.223372036854775807e18
 
 
@@ -41,7 +44,7 @@ def is_one_object(body: Column) -> Column:
     know, the text is one value only if the list then has two items, of which that number is the second.
     """
     mark = F.xxhash64(body).cast("string")
-    items = F.from_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")), "array<string>")
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")), "array<string>", STRICT)
     return F.coalesce(body.rlike(r"^[ \t\r\n]*\{") & (F.size(items) == 2) & (F.element_at(items, -1) == mark), F.lit(False))
 
 
@@ -58,7 +61,7 @@ def read_ids(df: DataFrame, body: str = "body") -> DataFrame:
     parsed = df.select(
         *keep,
         is_one_object(F.col(body)).alias("_obj"),
-        F.from_json(F.col(body), ", ".join(f"{name} variant" for name in FIELDS)).alias("_v"),
+        F.from_json(F.col(body), ", ".join(f"{name} variant" for name in FIELDS), STRICT).alias("_v"),
     )
     fields = parsed.select(
         *keep, "_obj", *[F.when(F.col("_obj"), F.col("_v")[name]).alias(f"_f{i}") for i, name in enumerate(FIELDS)]

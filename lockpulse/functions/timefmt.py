@@ -33,6 +33,11 @@ def utc_date_text(ts) -> Column:
     return F.date_from_unix_date(utc_day_number(ts).cast("int")).cast("string")
 
 
+def daily_run(job: str, ts: str) -> Column:
+    """The name of a job's run for the UTC date of ``ts``."""
+    return F.concat(F.lit(f"{job}-"), F.coalesce(utc_date_text(ts), F.lit("undated")))
+
+
 def whole_days_between(earlier, later) -> Column:
     """Whole 24-hour periods from ``earlier`` to ``later``, both truncated to milliseconds."""
     e = F.col(earlier) if isinstance(earlier, str) else earlier

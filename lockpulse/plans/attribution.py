@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lockpulse.functions.timefmt import daily_run
 from lockpulse.operators import attribution as ops
 from lockpulse.sources.tables import read_table
 from lockpulse.sources.warehouse import Warehouse
@@ -29,17 +32,18 @@ def rejected_checks(spark: SparkSession, root: str) -> DataFrame:
 def attribute_checks_job(warehouse: Warehouse, more_sends: DataFrame | None = None) -> DataFrame:
     """Attribute the captured checks; append actions and quarantine rejects; return the actions.
 
-    Requests that an earlier run has stored are left out, so the job can be
-    run again whenever the capture has grown. ``more_sends`` are searched
-    beside the send log.
+    Each day of the capture is a run of its own, so the job can be repeated whenever the capture has grown. Checks that
+    a retry has settled stay as it left them. ``more_sends`` are searched beside the send log.
     """
     sends = warehouse.read("notification_logs").select("campaign_id", "user_id", "lock_id", "sent_at")
     if more_sends is not None:
         sends = sends.unionByName(more_sends)
     actions, rejects = ops.attribute_checks(warehouse.read("check_requests"), sends)
     stored = warehouse.save("attributed_checks", actions)
-    warehouse.append_new("battery_check_actions", stored, "id", "checks-", ("retry-",))
-    warehouse.append_new("check_quarantine", rejects, "request_id", "checks-")
+    settled = warehouse.read_appended("battery_check_actions", "retry-").select("id")
+    warehouse.append("battery_check_actions", stored.join(settled, "id", "left_anti"), daily_run("checks", "checked_at"))
+    waiting = rejects.join(settled.withColumnRenamed("id", "request_id"), "request_id", "left_anti")
+    warehouse.append("check_quarantine", waiting, daily_run("checks", "received_at"))
     return stored
 
 
@@ -57,9 +61,9 @@ def retry_unattributed_checks_job(warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     requests = warehouse.read("check_requests")
     logs = warehouse.read("notification_logs")
-    if not warehouse.has_append("check_quarantine", prefix="checks-"):
+    if warehouse.read_appended("check_quarantine", "checks-").isEmpty():
         attribute_checks_job(warehouse)
-    quarantine = warehouse.read("check_quarantine")
+    quarantine = warehouse.read("check_quarantine", runs=True)
     waiting = quarantine.where(F.col("reject_reason") == ops.NOT_FOUND).select("request_id").distinct()
     retried = ops.validate_checks(requests).join(waiting, "request_id", "left_semi")
     sends = logs.select("campaign_id", "user_id", "lock_id", "sent_at").unionByName(
@@ -67,7 +71,8 @@ def retry_unattributed_checks_job(warehouse: Warehouse) -> DataFrame:
     )
     actions, _ = ops.attribute(retried, sends)
     stored = warehouse.save("retried_checks", actions)
-    warehouse.append_new("battery_check_actions", stored, "id", "retry-", ("checks-",))
+    known = warehouse.read_appended("battery_check_actions", ("checks-", "retry-", "stream-")).select("id")
+    warehouse.append("battery_check_actions", stored.join(known, "id", "left_anti"), f"retry-{uuid.uuid4().hex[:12]}")
     remaining = quarantine.join(stored.select(F.col("id").alias("request_id")), "request_id", "left_anti")
     warehouse.replace("check_quarantine", remaining)
     return stored

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lockpulse.functions.timefmt import daily_run
 from lockpulse.operators import clicks as ops
 from lockpulse.sources.tables import read_table
 from lockpulse.sources.warehouse import Warehouse
@@ -19,14 +20,14 @@ def rejected_clicks(spark: SparkSession, root: str) -> DataFrame:
 def ingest_clicks_job(warehouse: Warehouse) -> DataFrame:
     """Ingest the click capture: append accepted clicks, quarantine rejects, return the accepted rows.
 
-    Requests that an earlier run has stored are left out, so the job can be
-    run again whenever the capture has grown.
+    Each day of the capture is a run of its own, so the job can be repeated whenever the capture has grown, and days
+    that are no longer in it stay stored.
     """
     tables = (warehouse.read(name) for name in ("click_requests", "notification_campaigns", "users"))
     accepted, rejected = ops.ingest_clicks(*tables)
     stored = warehouse.save("ingested_clicks", accepted)
-    warehouse.append_new("notification_clicks", stored, "id", "clicks-")
-    warehouse.append_new("click_quarantine", rejected, "request_id", "clicks-")
+    warehouse.append("notification_clicks", stored, daily_run("clicks", "clicked_at"))
+    warehouse.append("click_quarantine", rejected, daily_run("clicks", "received_at"))
     return stored
 
 

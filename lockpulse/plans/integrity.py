@@ -87,38 +87,17 @@ def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
 ERASED_TABLES = ["users", "lock_user_mapping", "notification_logs", "notification_clicks", "battery_check_actions"]
 
 
-def delete_users_job(
-    warehouse: Warehouse, user_ids: DataFrame, policy: str = "restrict", rewrite: bool = True
-) -> DataFrame:
+def delete_users_job(warehouse: Warehouse, user_ids: DataFrame, policy: str = "restrict") -> DataFrame:
     """Erase the requested users under ``policy``; return the per-user report.
 
-    With ``rewrite`` (the default) every affected table is written as a new
-    snapshot. The report is written and read back first, and every snapshot
-    goes to a new folder, so no table is overwritten while it is being read.
-    Without ``rewrite`` the erased user ids are recorded as erase entries
-    that reads apply, which costs a small write instead of rewriting large
-    fact tables; a later compaction removes the rows physically. Detaching
-    clicks (``set_null``) changes rows rather than removing them, so the
-    click table is still rewritten under that policy.
+    The report is written and read back first, then every affected table as a new version, so no table is overwritten
+    while it is being read.
     """
-    import uuid
-
-    tables = {name: warehouse.read(name) for name in ERASED_TABLES}
+    tables = {name: warehouse.read(name, runs=True) for name in ERASED_TABLES}
     result = erasure.delete_users(tables, user_ids, policy)
     report = warehouse.save(f"erasure_{policy}", result.report)
-    if rewrite:
-        for name, frame in result.tables.items():
-            warehouse.replace(name, frame)
-        return report
-    removed = report.where(F.col("outcome") == "deleted") if "outcome" in report.columns else report
-    keys = warehouse.save("erased_user_ids", removed.select("user_id"))
-    tag = f"erase-{uuid.uuid4().hex[:12]}"
-    for name in ("users", "lock_user_mapping", "notification_logs", "battery_check_actions"):
-        warehouse.erase(name, keys, tag)
-    if policy == "cascade":
-        warehouse.erase("notification_clicks", keys, tag)
-    elif policy == "set_null":
-        warehouse.replace("notification_clicks", result.tables["notification_clicks"])
+    for name, frame in result.tables.items():
+        warehouse.replace(name, frame)
     return report
 
 
@@ -132,7 +111,7 @@ def erase_requested_users_job(warehouse: Warehouse) -> DataFrame:
 
     The report is written first, then each table as a new version; jobs that take in captures read these versions.
     """
-    tables = {name: warehouse.read(name) for name in erasure.NAMING_USERS}
+    tables = {name: warehouse.read(name, runs=True) for name in erasure.NAMING_USERS}
     result = erasure.erase_everywhere(tables, warehouse.read("erasure_requests"))
     report = warehouse.save("erased_users", result.report)
     for name, rows in result.tables.items():

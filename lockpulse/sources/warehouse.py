@@ -1,18 +1,12 @@
-"""Versioned Parquet tables for jobs that append, update or delete.
+"""Where jobs keep the rows that they add or change: plain Parquet, one partition for each run.
 
-Parquet has no UPDATE or DELETE, so a job never rewrites a table in place.
-A table written by jobs is a folder of numbered entries::
+Source tables are read-only. What jobs write lies beside them::
 
-    <target>/<table>/000001-snapshot/        full new version of the table
-    <target>/<table>/000002-append-<tag>/    rows added after that version
-    <target>/<table>/000003-erase-<tag>/     keys whose earlier rows are removed
+    <target>/<table>/version=0/run=<run>/    rows that a run added to the source table
+    <target>/<table>/version=1/run=<run>/    the whole table, after a job has changed or removed rows
 
-Reading a table takes the newest committed snapshot (or, before any, the
-read-only source table) plus every entry that this snapshot does not list as
-included, so rows appended while a snapshot is written stay in the table. An append carries a tag,
-and an append whose tag is already committed is skipped, which makes reruns
-and replayed stream batches write nothing twice. Entries count only once
-Spark's commit marker (``_SUCCESS``) exists, so a crashed write is ignored.
+A run that is repeated replaces its own partition, by Spark's dynamic partition overwrite, so nothing is stored twice
+and no other run is touched. The newest complete version counts.
 """
 
 from __future__ import annotations
@@ -20,18 +14,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lockpulse.sources.schemas import TABLES
 from lockpulse.sources.tables import table_path
 
-_ENTRY = re.compile(r"^(\d{6,})-(snapshot|append-(.+)|erase-(.+))$")
-
-#: In a snapshot's folder, the names of the entries that it includes.
-_INCLUDED = "_included"
+RUN = "run"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -70,211 +61,133 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/lockpulse-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-class _Fs:
-    """Minimal directory listing through Hadoop's FileSystem (any URI scheme)."""
+class _Folders:
+    """Looking into folders through Hadoop's file system, whatever the kind of storage."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def _path(self, path: str):
-        return self._jvm.org.apache.hadoop.fs.Path(path)
+    def _at(self, path: str):
+        found = self._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(self._conf), found
+
+    def exists(self, path: str) -> bool:
+        fs, at = self._at(path)
+        return bool(fs.exists(at))
 
     def is_dir(self, path: str) -> bool:
-        p = self._path(path)
-        fs = p.getFileSystem(self._conf)
-        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+        fs, at = self._at(path)
+        return bool(fs.exists(at) and fs.getFileStatus(at).isDirectory())
 
-    def exists(self, path: str) -> bool:
-        p = self._path(path)
-        return bool(p.getFileSystem(self._conf).exists(p))
-
-    def lines(self, path: str) -> list[str]:
-        p = self._path(path)
-        stream = p.getFileSystem(self._conf).open(p)
-        try:
-            return bytes(stream.readAllBytes()).decode().split()
-        finally:
-            stream.close()
-
-    def create(self, path: str, lines: list[str]) -> None:
-        """Write a new small file; fails if it exists."""
-        p = self._path(path)
-        stream = p.getFileSystem(self._conf).create(p, False)
-        try:
-            stream.write("\n".join(lines).encode())
-        finally:
-            stream.close()
-
-    def children(self, path: str) -> list[str]:
-        p = self._path(path)
-        fs = p.getFileSystem(self._conf)
-        if not fs.exists(p):
-            return []
-        return [status.getPath().getName() for status in fs.listStatus(p)]
-
-
-@dataclass(frozen=True)
-class _Entry:
-    seq: int
-    kind: str
-    tag: str | None
-    path: str
-
-    @property
-    def name(self) -> str:
-        return self.path.rsplit("/", 1)[1]
+    def make(self, path: str) -> None:
+        fs, at = self._at(path)
+        fs.mkdirs(at)
+
+    def names(self, path: str) -> list[str]:
+        fs, at = self._at(path)
+        return [status.getPath().getName() for status in fs.listStatus(at)] if fs.exists(at) else []
 
 
 class Warehouse:
-    """Stored tables: a read-only source snapshot plus versions written by jobs."""
+    """Source tables, and the rows that jobs have added to them or changed in them."""
 
     def __init__(self, spark: SparkSession, source: str, target: str):
         self.spark = spark
         self.source = source.rstrip("/")
         self.target = target.rstrip("/")
-        self._fs = _Fs(spark)
-        self._seen: dict[str, list[_Entry]] = {}
+        self._folders = _Folders(spark)
+        self._seen: dict[str, tuple[int, set[str]]] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, source: str, label: str) -> "Warehouse":
         """Warehouse writing to a fresh folder of its own under the shared folder."""
         return cls(spark, source, new_run_dir(spark, label))
 
-    def _entries(self, name: str) -> list[_Entry]:
-        folder = f"{self.target}/{name}"
-        found = []
-        for child in self._fs.children(folder):
-            m = _ENTRY.match(child)
-            if not m:
-                continue
-            path = f"{folder}/{child}"
-            if not self._fs.exists(f"{path}/_SUCCESS"):
-                continue
-            if m.group(2) == "snapshot":
-                found.append(_Entry(int(m.group(1)), "snapshot", None, path))
-            elif m.group(3) is not None:
-                found.append(_Entry(int(m.group(1)), "append", m.group(3), path))
-            else:
-                found.append(_Entry(int(m.group(1)), "erase", m.group(4), path))
-        return sorted(found, key=lambda e: e.seq)
-
-    def _next_path(self, name: str, suffix: str) -> str:
-        folder = f"{self.target}/{name}"
-        seqs = [int(m.group(1)) for c in self._fs.children(folder) if (m := _ENTRY.match(c))]
-        return f"{folder}/{max(seqs, default=0) + 1:06d}-{suffix}"
-
-    def read(self, name: str, schema=None) -> DataFrame:
-        """Latest version of a table, with the table's fixed schema."""
+    def _versions(self, name: str) -> list[int]:
+        return sorted(int(m.group(1)) for c in self._folders.names(f"{self.target}/{name}") if (m := re.fullmatch(r"version=(\d+)", c)))
+
+    def _version(self, name: str) -> int:
+        """The newest version that was written to its end, or 0."""
+        for version in reversed(self._versions(name)):
+            if version and self._folders.exists(f"{self._path(name, version)}/_SUCCESS"):
+                return version
+        return 0
+
+    def _path(self, name: str, version: int) -> str:
+        return f"{self.target}/{name}/version={version}"
+
+    def folder(self, name: str) -> str:
+        """The folder to which runs add rows now; it is made if it isn't there yet."""
+        path = self._path(name, self._version(name))
+        self._folders.make(path)
+        return path
+
+    def _runs(self, name: str, version: int) -> set[str]:
+        return {c for c in self._folders.names(self._path(name, version)) if c.startswith(f"{RUN}=")}
+
+    def _written(self, name: str, version: int, schema: StructType) -> DataFrame | None:
+        path = self._path(name, version)
+        if not self._folders.exists(path):
+            return None
+        return self.spark.read.schema(StructType([*schema.fields, StructField(RUN, StringType())])).parquet(path)
+
+    def read(self, name: str, schema: StructType | None = None, runs: bool = False) -> DataFrame:
+        """A table as it stands; with ``runs``, also the ``run`` that wrote each row, null for source rows."""
         schema = schema or TABLES[name]
-        entries = self._seen[name] = self._entries(name)
-        snapshots = [e for e in entries if e.kind == "snapshot"]
-        included = set(self._fs.lines(f"{snapshots[-1].path}/{_INCLUDED}")) if snapshots else set()
-        if snapshots:
-            base = self.spark.read.schema(schema).parquet(snapshots[-1].path)
-        elif self._fs.exists(table_path(self.source, name)):
-            base = self.spark.read.schema(schema).parquet(table_path(self.source, name))
-        else:
-            base = self.spark.createDataFrame([], schema)
-        later = [e for e in entries if e.kind != "snapshot" and e.name not in included]
-        if not any(e.kind == "erase" for e in later):
-            appends = [e.path for e in later if e.kind == "append"]
-            if appends:
-                base = base.unionByName(self.spark.read.schema(schema).parquet(*appends))
-            return base
-        # An erase removes matching rows written before it, so entries are applied in order.
-        for entry in later:
-            if entry.kind == "append":
-                base = base.unionByName(self.spark.read.schema(schema).parquet(entry.path))
-            else:
-                keys = self.spark.read.parquet(entry.path)
-                column = keys.columns[0]
-                base = base.join(keys.where(F.col(column).isNotNull()).distinct(), column, "left_anti").select(
-                    *schema.fieldNames()
-                )
-        return base
-
-    def read_appended(self, name: str, tag_prefix: str, schema=None, exclude_tag: str | None = None) -> DataFrame:
-        """Rows added by appends whose tag starts with ``tag_prefix`` (optionally leaving one tag out)."""
+        version = self._version(name)
+        self._seen[name] = version, self._runs(name, version)
+        parts = [self._written(name, version, schema)]
+        if not version and self._folders.exists(table_path(self.source, name)):
+            parts.append(self.spark.read.schema(schema).parquet(table_path(self.source, name)).withColumn(RUN, F.lit(None).cast("string")))
+        found = [p for p in parts if p is not None] or [self.spark.createDataFrame([], schema).withColumn(RUN, F.lit(None).cast("string"))]
+        rows = found[0] if len(found) == 1 else found[0].unionByName(found[1])
+        return rows if runs else rows.drop(RUN)
+
+    def read_appended(self, name: str, prefix: str | tuple[str, ...], schema: StructType | None = None) -> DataFrame:
+        """Rows of the runs whose name starts with ``prefix``, or one of several; only their partitions are read."""
         schema = schema or TABLES[name]
-        paths = [
-            e.path
-            for e in self._entries(name)
-            if e.kind == "append" and e.tag.startswith(tag_prefix) and e.tag != exclude_tag
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        rows = self._written(name, self._version(name), schema)
+        prefixes = (prefix,) if isinstance(prefix, str) else prefix
+        wanted = F.col(RUN).rlike("^(" + "|".join(map(re.escape, prefixes)) + ")")
+        return self.spark.createDataFrame([], schema) if rows is None else rows.where(wanted).drop(RUN)
 
     def source_is_folder(self, name: str) -> bool:
         """True when the source table is a folder of part files rather than one file."""
-        return self._fs.is_dir(table_path(self.source, name))
-
-    def has_append(self, name: str, tag: str | None = None, prefix: str | None = None) -> bool:
-        """True when an append has this tag, or one that starts with ``prefix``."""
-        tags = [e.tag for e in self._entries(name) if e.kind == "append"]
-        return tag in tags if prefix is None else any(t.startswith(prefix) for t in tags)
-
-    def append(self, name: str, rows: DataFrame, tag: str, schema=None) -> bool:
-        """Add rows under a tag; returns False when that tag was already committed."""
-        if not re.fullmatch(r"[A-Za-z0-9_.=-]+", tag):
-            raise ValueError(f"append tag must be a plain token: {tag!r}")
-        if self.has_append(name, tag):
-            return False
-        columns = [f.name for f in (schema or TABLES[name]).fields]
-        rows.select(*columns).write.mode("overwrite").parquet(self._next_path(name, f"append-{tag}"))
-        return True
-
-    def append_new(self, name: str, rows: DataFrame, key: str, prefix: str, also: tuple[str, ...] = ()) -> None:
-        """Add the rows whose ``key`` no append tagged with ``prefix``, or one of ``also``, holds yet."""
-        known = [self.read_appended(name, p).select(key) for p in (prefix, *also)]
-        fresh = rows
-        for keys in known:
-            fresh = fresh.join(keys, key, "left_anti")
-        self.append(name, fresh, prefix + uuid.uuid4().hex[:16])
-
-    def erase(self, name: str, keys: DataFrame, tag: str) -> bool:
-        """Remove, on read, every earlier row whose key equals one of ``keys`` (a one-column frame).
-
-        Nothing is rewritten: the keys are stored as a small entry and reads
-        apply them with an anti-join (broadcast when their measured size
-        allows). The next :meth:`compact` writes the table without those
-        rows. Returns False when the tag was already committed.
-        """
-        if not re.fullmatch(r"[A-Za-z0-9_.=-]+", tag):
-            raise ValueError(f"erase tag must be a plain token: {tag!r}")
-        if len(keys.columns) != 1:
-            raise ValueError("erase keys must be a single column named like the table's key column")
-        if any(e.kind == "erase" and e.tag == tag for e in self._entries(name)):
-            return False
-        keys.write.mode("overwrite").parquet(self._next_path(name, f"erase-{tag}"))
-        return True
-
-    def replace(self, name: str, rows: DataFrame, schema=None) -> None:
-        """Write a full new version in place of what this object last read of the table.
-
-        Earlier versions stay untouched on disk. Rows that others append meanwhile stay in the table; if another
-        full version was written since that read, this one is refused, as it would undo the other.
+        return self._folders.is_dir(table_path(self.source, name))
+
+    def has_run(self, name: str, run: str) -> bool:
+        """Whether a run has added rows to a table. Its name is made of letters, digits, dots, dashes and underscores."""
+        return self._folders.exists(f"{self._path(name, self._version(name))}/{RUN}={run}")
+
+    def append(self, name: str, rows: DataFrame, run: str | Column, schema: StructType | None = None) -> None:
+        """Add rows as the partition ``run``, in place of what it held. A column may give each row a run of its own.
+
+        A run without any rows leaves its partition as it was.
         """
+        self._write(name, self._version(name), rows.withColumn(RUN, F.lit(run) if isinstance(run, str) else run), schema)
+
+    def _write(self, name: str, version: int, rows: DataFrame, schema: StructType | None, whole: bool = False) -> None:
+        """Replace the partitions of the runs in ``rows``; with ``whole``, make the version and mark it as complete."""
         columns = [f.name for f in (schema or TABLES[name]).fields]
-        newest = lambda entries: max((e.seq for e in entries if e.kind == "snapshot"), default=0)
-        now = self._entries(name)
-        seen = self._seen.get(name, now)
-        if newest(now) != newest(seen):
-            raise RuntimeError(f"{name} has a newer version than the one read; read it again")
-        path = self._next_path(name, "snapshot")
-        self._fs.create(f"{path}/{_INCLUDED}", [e.name for e in seen])
-        rows.select(*columns).write.mode("append").parquet(path)
-        self._seen.pop(name, None)
+        writer = rows.select(*columns, RUN).write.partitionBy(RUN).mode("error" if whole else "overwrite")
+        writer.option("partitionOverwriteMode", "static" if whole else "dynamic").parquet(self._path(name, version))
 
-    def compact(self, name: str) -> None:
-        """Fold the table's appends into one new snapshot.
+    def replace(self, name: str, rows: DataFrame, schema: StructType | None = None) -> None:
+        """Write a table whole, as a new version in place of the one that this object read last.
 
-        Streams add one append per micro-batch; compacting keeps reads from
-        listing ever more folders. Tags of folded appends stay recognised, so
-        replays after a compaction still write nothing twice.
+        Rows keep the ``run`` that they came with, so that this run can still be repeated. Runs that others add while
+        this one is under way are carried over. If somebody else has replaced the table since it was read, this fails,
+        as it would undo their change.
         """
-        self.replace(name, self.read(name))
+        version, runs = self._seen.pop(name, None) or (self._version(name), self._runs(name, self._version(name)))
+        if self._version(name) != version:
+            raise RuntimeError(f"{name} has a newer version than the one read; read it again")
+        new = max(self._versions(name), default=0) + 1
+        own = F.coalesce(RUN, F.lit("base")) if RUN in rows.columns else F.lit("base")
+        self._write(name, new, rows.withColumn(RUN, own), schema, whole=True)
+        if late := [r.split("=", 1)[1] for r in self._runs(name, version) - runs]:
+            self._write(name, new, self._written(name, version, schema or TABLES[name]).where(F.col(RUN).isin(late)), schema)
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a job result (report, findings) as a new folder and read it back.
@@ -285,21 +198,3 @@ class Warehouse:
         path = f"{self.target}/results/{name}-{uuid.uuid4().hex[:8]}"
         rows.write.mode("overwrite").parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(path)
-
-    def publish(self, name: str, rows: DataFrame, version: int) -> None:
-        """Write version ``version`` of a published result; rewriting a version replaces it whole."""
-        rows.write.mode("overwrite").parquet(f"{self.target}/published/{name}/version={version:012d}")
-
-    def published(self, name: str, schema, before: int | None = None) -> DataFrame | None:
-        """Newest committed published version (below ``before`` when given), or None."""
-        folder = f"{self.target}/published/{name}"
-        versions = []
-        for child in self._fs.children(folder):
-            m = re.fullmatch(r"version=(\d{12,})", child)
-            if m and self._fs.exists(f"{folder}/{child}/_SUCCESS"):
-                versions.append(int(m.group(1)))
-        if before is not None:
-            versions = [v for v in versions if v < before]
-        if not versions:
-            return None
-        return self.spark.read.schema(schema).parquet(f"{folder}/version={max(versions):012d}")

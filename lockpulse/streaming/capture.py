@@ -10,12 +10,10 @@ Design:
   dropped. Exact deduplication over all time needs every request id in the
   state store; on a cluster configure the RocksDB state store provider so
   that state lives on local disk and is checkpointed incrementally.
-* Each micro-batch is written by ``foreachBatch`` as warehouse appends
-  tagged with the batch id. A replayed batch (after a crash between writing
-  and committing) finds its tags already committed and writes nothing twice.
-* Live per-campaign counts are maintained incrementally: each batch adds its
-  own counts and only the (campaign, user) pairs not seen in earlier
-  batches, and publishes a new totals version numbered by the batch id.
+* Each micro-batch is a run of its own in the warehouse. A batch that is replayed, after a crash between writing and
+  committing, finds its run there and writes nothing twice; rejected requests are written first, so a run of accepted
+  rows is a batch's last write.
+* Live totals per campaign are a further stream, over the rows that all capture streams have stored.
 """
 
 from __future__ import annotations
@@ -31,19 +29,13 @@ from lockpulse.operators import attribution, clicks
 from lockpulse.sources.schemas import TABLES
 from lockpulse.sources.warehouse import Warehouse
 
-PAIRS_SCHEMA = T.StructType(
-    [T.StructField("campaign_id", T.StringType()), T.StructField("user_id", T.LongType())]
-)
+def totals_schema(count_col: str, unique_col: str) -> T.StructType:
+    """Columns of a table of live totals."""
+    return T.StructType([T.StructField("campaign_id", T.StringType()), T.StructField(count_col, T.LongType()), T.StructField(unique_col, T.LongType())])
 
 
-def _counts_schema(count_col: str, unique_col: str) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("campaign_id", T.StringType()),
-            T.StructField(count_col, T.LongType()),
-            T.StructField(unique_col, T.LongType()),
-        ]
-    )
+#: Runs written by capture streams start with this.
+STREAM = "stream-"
 
 
 def read_capture(spark: SparkSession, folder: str, table: str, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
@@ -54,72 +46,56 @@ def read_capture(spark: SparkSession, folder: str, table: str, file_glob: str |
     return reader.parquet(folder)
 
 
-def update_live_counts(
-    warehouse: Warehouse, name: str, rows: DataFrame, batch_id: int, count_col: str, unique_col: str
-) -> None:
-    """Publish per-campaign totals after ``batch_id`` from the previous totals and this batch.
+def start_totals_stream(
+    warehouse: Warehouse, stored: str, name: str, count_col: str, unique_col: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the table ``name`` up to date with each campaign's rows and distinct users among what streams have ``stored``.
 
-    Everything is computed against the state before this batch (earlier
-    pair appends, the totals version below this batch id), so replaying a
-    batch reproduces exactly the same version.
+    It reads the rows that capture streams add, however many there are, each row once. The pairs of campaign and user
+    seen so far stay in Spark's state store, so no batch reads earlier rows again. After users have been erased the
+    table has a new version: start again with a new checkpoint then.
     """
-    pairs_name = f"{name}_pairs"
-    tag = f"batch-{batch_id}"
-    schema = _counts_schema(count_col, unique_col)
-    batch_pairs = rows.select("campaign_id", "user_id").where(F.col("campaign_id").isNotNull()).distinct()
-    seen = warehouse.read_appended(pairs_name, "batch-", PAIRS_SCHEMA, exclude_tag=tag)
-    new_pairs = batch_pairs.join(seen, ["campaign_id", "user_id"], "left_anti")
-    events = rows.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("_events")
-    )
-    firsts = new_pairs.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("_new"))
-    previous = warehouse.published(name, schema, before=batch_id)
-    if previous is None:
-        previous = warehouse.spark.createDataFrame([], schema)
-    zero = F.lit(0).cast("bigint")
-    totals = (
-        previous.join(events, "campaign_id", "full")
-        .join(firsts, "campaign_id", "full")
-        .select(
-            "campaign_id",
-            (F.coalesce(count_col, zero) + F.coalesce("_events", zero)).alias(count_col),
-            (F.coalesce(unique_col, zero) + F.coalesce("_new", zero)).alias(unique_col),
-        )
-    )
-    warehouse.append(pairs_name, new_pairs.sortWithinPartitions("campaign_id", "user_id"), tag, schema=PAIRS_SCHEMA)
-    warehouse.publish(name, totals, batch_id)
+    schema = T.StructType([*TABLES[stored].fields, T.StructField("run", T.StringType())])
+    rows = warehouse.spark.readStream.schema(schema).parquet(warehouse.folder(stored))
+    named = rows.where(F.col("run").startswith(STREAM) & F.col("campaign_id").isNotNull()).select("campaign_id", "user_id")
+    count = lambda n: F.lit(n).cast("bigint")
+    every = named.select("campaign_id", count(1).alias(count_col), count(0).alias(unique_col))
+    first = named.where("user_id is not null").dropDuplicates(["campaign_id", "user_id"]).select("campaign_id", count(0).alias(count_col), count(1).alias(unique_col))
+    totals = every.unionByName(first).groupBy("campaign_id").agg(F.sum(count_col).alias(count_col), F.sum(unique_col).alias(unique_col))
+
+    def publish(now: DataFrame, batch_id: int) -> None:
+        warehouse.append(name, now, "totals", totals_schema(count_col, unique_col))
+
+    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def live_counts(warehouse: Warehouse, name: str, count_col: str, unique_col: str) -> DataFrame:
-    """The newest published totals (empty before the first batch)."""
-    schema = _counts_schema(count_col, unique_col)
-    found = warehouse.published(name, schema)
-    return found if found is not None else warehouse.spark.createDataFrame([], schema)
+    """The totals published last; empty before the first batch."""
+    return warehouse.read(name, totals_schema(count_col, unique_col))
 
 
-def _batch_tag(checkpoint: str, batch_id: int) -> str:
-    """Tag of one micro-batch; streams with other checkpoints may write to the same warehouse."""
-    return f"stream-{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}-{batch_id:012d}"
+def _batch_run(checkpoint: str, batch_id: int) -> str:
+    """Run of one micro-batch; streams with other checkpoints may write to the same warehouse."""
+    return f"{STREAM}{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}-{batch_id:012d}"
 
 
 def start_click_stream(
-    capture: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: dict | None = None, live: bool = True
+    capture: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Ingest click captures continuously into the warehouse (clicks, quarantine, live counts)."""
+    """Ingest click captures continuously into the warehouse, rejected requests apart."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             batch.count()  # a replayed batch may have nothing left to write, but its state must be committed
-            accepted, rejected = clicks.ingest_clicks(
-                batch, warehouse.read("notification_campaigns"), warehouse.read("users")
-            )
-            tag = _batch_tag(checkpoint, batch_id)
-            warehouse.append("notification_clicks", accepted, tag)
-            warehouse.append("click_quarantine", rejected, tag)
-            if live:
-                stored = warehouse.read_appended("notification_clicks", tag)
-                update_live_counts(warehouse, "live_click_counts", stored, batch_id, "clicks", "unique_clickers")
+            run = _batch_run(checkpoint, batch_id)
+            if not warehouse.has_run("notification_clicks", run):
+                accepted, rejected = clicks.ingest_clicks(
+                    batch, warehouse.read("notification_campaigns"), warehouse.read("users")
+                )
+                warehouse.append("click_quarantine", rejected, run)
+                warehouse.append("notification_clicks", accepted, run)
         finally:
             batch.unpersist()
 
@@ -129,7 +105,7 @@ def start_click_stream(
 
 
 def start_check_stream(
-    capture: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: dict | None = None, live: bool = True
+    capture: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Attribute check captures continuously against the send log as it stands at each batch."""
 
@@ -137,14 +113,12 @@ def start_check_stream(
         batch = batch.persist()
         try:
             batch.count()  # a replayed batch may have nothing left to write, but its state must be committed
-            validated = attribution.validate_checks(batch)
-            actions, rejects = attribution.attribute(validated, warehouse.read("notification_logs"))
-            tag = _batch_tag(checkpoint, batch_id)
-            warehouse.append("battery_check_actions", actions, tag)
-            warehouse.append("check_quarantine", rejects, tag)
-            if live:
-                stored = warehouse.read_appended("battery_check_actions", tag)
-                update_live_counts(warehouse, "live_check_counts", stored, batch_id, "checks", "unique_checkers")
+            run = _batch_run(checkpoint, batch_id)
+            if not warehouse.has_run("battery_check_actions", run):
+                validated = attribution.validate_checks(batch)
+                actions, rejects = attribution.attribute(validated, warehouse.read("notification_logs"))
+                warehouse.append("check_quarantine", rejects, run)
+                warehouse.append("battery_check_actions", actions, run)
         finally:
             batch.unpersist()
 
@@ -176,13 +150,18 @@ def stream_checks(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.read_appended("battery_check_actions", "stream-")
 
 
+def _totals(warehouse: Warehouse, *table: str) -> DataFrame:
+    start_totals_stream(warehouse, *table, f"{warehouse.target}/_checkpoints/totals").awaitTermination()
+    return live_counts(warehouse, *table[1:])
+
+
 def live_click_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the click capture to completion; return the final published per-campaign totals."""
+    """Stream the click capture to completion; return the totals per campaign published last."""
     warehouse = _run(spark, root, "click_requests", "live-clicks", start_click_stream)
-    return live_counts(warehouse, "live_click_counts", "clicks", "unique_clickers")
+    return _totals(warehouse, "notification_clicks", "live_click_counts", "clicks", "unique_clickers")
 
 
 def live_check_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the check capture to completion; return the final published per-campaign totals."""
+    """Stream the check capture to completion; return the totals per campaign published last."""
     warehouse = _run(spark, root, "check_requests", "live-checks", start_check_stream)
-    return live_counts(warehouse, "live_check_counts", "checks", "unique_checkers")
+    return _totals(warehouse, "battery_check_actions", "live_check_counts", "checks", "unique_checkers")

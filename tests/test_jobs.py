@@ -33,31 +33,21 @@ def _source_with(spark, folder, tables):
     return folder
 
 
-def test_warehouse_append_is_idempotent_and_snapshots_replace(spark, scratch):
+def test_a_repeated_run_replaces_itself_alone(spark, scratch):
     src = _source_with(spark, os.path.join(scratch, "src"), {"notification_campaigns": fx.campaigns(spark)})
     wh = Warehouse(spark, src, os.path.join(scratch, "out"))
     row = delivery.campaign_row(spark, "eeeeeeee-0000-4000-8000-00000000000e", fx.ts(2024, 2, 1), 30, "running")
-    assert wh.append("notification_campaigns", row, "open-e")
-    assert not wh.append("notification_campaigns", row, "open-e")
-    assert wh.read("notification_campaigns").count() == 5
+    wh.append("notification_campaigns", row, "other")
+    wh.append("notification_campaigns", row, "open-e")
+    wh.append("notification_campaigns", row.withColumn("status", F.lit("failed")), "open-e")
+    assert wh.read("notification_campaigns").count() == 6
+    assert sorted(r.status for r in wh.read_appended("notification_campaigns", "").collect()) == ["failed", "running"]
+    wh.append("notification_campaigns", row, "open-e")
     wh.replace("notification_campaigns", wh.read("notification_campaigns").where(F.col("status") == "running"))
-    assert wh.read("notification_campaigns").count() == 1
+    before = wh.read("notification_campaigns").count()
     wh.append("notification_campaigns", row.withColumn("status", F.lit("pending")), "later")
-    assert sorted(r.status for r in wh.read("notification_campaigns").collect()) == ["pending", "running"]
-
-
-def test_compaction_keeps_rows_and_tags(spark, scratch):
-    src = _source_with(spark, os.path.join(scratch, "src"), {"notification_campaigns": fx.campaigns(spark)})
-    wh = Warehouse(spark, src, os.path.join(scratch, "out"))
-    for i in range(3):
-        row = delivery.campaign_row(spark, f"eeeeeeee-0000-4000-8000-00000000000{i}", fx.ts(2024, 2, 1), 30, "running")
-        wh.append("notification_campaigns", row, f"batch-{i}")
-    before = wh.read("notification_campaigns")
-    wh.compact("notification_campaigns")
-    after = wh.read("notification_campaigns")
-    assert after.count() == 7 and before.exceptAll(after).count() == 0
-    assert not wh.append("notification_campaigns", row, "batch-2")
-    assert wh.read("notification_campaigns").count() == 7
+    assert wh.read("notification_campaigns").count() == before + 1
+    assert {r.status for r in wh.read("notification_campaigns").collect()} == {"pending", "running"}
 
 
 def test_run_campaign_sends_each_message_once(spark, scratch):
@@ -197,31 +187,3 @@ def test_record_deliveries_rerun_logs_nothing_twice(spark, sf001, scratch):
     assert wh.read("notification_logs").count() == logs_after_first
     closed = wh.read("notification_campaigns").where(F.col("campaign_id").isin(list(first))).collect()
     assert all(r.status == "completed" and r.total_sent == first[r.campaign_id].total_sent for r in closed)
-
-
-def test_erasure_without_rewrite_matches_rewrite(spark, sf001, scratch):
-    from lockpulse.plans import integrity as integrity_jobs
-
-    request = read_table(spark, sf001, "users").where((F.col("user_id") == 42) | (F.pmod("user_id", F.lit(100)) == 7))
-    for policy in ("restrict", "cascade", "set_null"):
-        a = Warehouse(spark, sf001, os.path.join(scratch, f"rewrite-{policy}"))
-        b = Warehouse(spark, sf001, os.path.join(scratch, f"erase-{policy}"))
-        ra = integrity_jobs.delete_users_job(a, request.select("user_id"), policy, rewrite=True)
-        rb = integrity_jobs.delete_users_job(b, request.select("user_id"), policy, rewrite=False)
-        assert ra.exceptAll(rb).count() == 0 and rb.exceptAll(ra).count() == 0
-        for name in integrity_jobs.ERASED_TABLES:
-            ta, tb = a.read(name), b.read(name)
-            assert ta.exceptAll(tb).count() == 0 and tb.exceptAll(ta).count() == 0, (policy, name)
-        b.compact("notification_logs")
-        assert b.read("notification_logs").exceptAll(a.read("notification_logs")).count() == 0
-
-
-def test_erase_applies_only_to_earlier_rows(spark, scratch):
-    src = _source_with(spark, os.path.join(scratch, "src"), {"notification_logs": fx.logs(spark)})
-    wh = Warehouse(spark, src, os.path.join(scratch, "out"))
-    wh.erase("notification_logs", spark.createDataFrame([(101,)], "user_id bigint"), "gone-101")
-    assert wh.read("notification_logs").where(F.col("user_id") == 101).count() == 0
-    later = fx.logs(spark).where(F.col("id") == 1).withColumn("id", F.lit(77).cast("bigint"))
-    wh.append("notification_logs", later, "after")
-    assert [r.id for r in wh.read("notification_logs").where(F.col("user_id") == 101).collect()] == [77]
-    assert not wh.erase("notification_logs", spark.createDataFrame([(101,)], "user_id bigint"), "gone-101")

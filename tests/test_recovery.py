@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lockpulse.functions.request_body import parse_bodies
 from lockpulse.plans import campaign, integrity, report
 from lockpulse.plans import targeting as targeting_jobs
+from lockpulse.plans.clicks import ingest_clicks_job
 from lockpulse.settings import RunSettings
 from lockpulse.sources.tables import read_locks, read_table, table_path
 from lockpulse.sources.warehouse import Warehouse
@@ -23,18 +24,26 @@ def small(data_dir):
     return f"{data_dir}/sf0.001"
 
 
-def test_rows_appended_during_a_compaction_stay(spark, tmp_path):
+def test_rows_added_while_a_table_is_replaced_stay(spark, tmp_path):
     rows = lambda i: spark.createDataFrame([(i, i, None)], "request_id long, user_id long, requested_at timestamp")
     one, other = (Warehouse(spark, str(tmp_path), str(tmp_path / "out")) for _ in range(2))
     one.append("erasure_requests", rows(1), "a")
     current = one.read("erasure_requests")
+    stale = other.read("erasure_requests")
     other.append("erasure_requests", rows(2), "b")
     one.replace("erasure_requests", current)
+    with pytest.raises(RuntimeError):  # ``other`` read the table before it was replaced
+        other.replace("erasure_requests", stale)
     assert sorted(r.user_id for r in other.read("erasure_requests").collect()) == [1, 2]
-    one.compact("erasure_requests")
-    assert sorted(r.user_id for r in one.read("erasure_requests").collect()) == [1, 2]
-    with pytest.raises(RuntimeError):  # ``other`` read the table before it was compacted
-        other.replace("erasure_requests", current)
+
+
+def test_an_ingestion_repeated_after_an_erasure_adds_nothing(spark, small, tmp_path):
+    warehouse = Warehouse(spark, small, str(tmp_path / "out"))
+    ingest_clicks_job(warehouse)
+    integrity.erase_requested_users_job(warehouse)
+    left = warehouse.read("notification_clicks").count()
+    ingest_clicks_job(warehouse)
+    assert warehouse.read("notification_clicks").count() == left
 
 
 def test_a_body_is_exactly_one_object(spark):
@@ -43,7 +52,8 @@ def test_a_body_is_exactly_one_object(spark):
     bodies = {
         good: None, good + " \n": None, '{"userId":1,' + good[1:]: None, '{"x":{"a":1,"a":2},' + good[1:]: None,
         good + " xyz": "malformed_body", good + "," + good: "malformed_body", good + "]": "malformed_body",
-        f"[{good}]": "malformed_body", good[:-1]: "malformed_body", '"{}"': "malformed_body", "{}": "missing_parameter",
+        f"[{good}]": "malformed_body", good[:-1]: "malformed_body",
+        good.replace('"', "'"): "malformed_body", '{"x":NaN,' + good[1:]: "malformed_body", '"{}"': "malformed_body", "{}": "missing_parameter",
     }
     got = parse_bodies(spark.createDataFrame([(b, b) for b in bodies], "text string, body string")).collect()
     assert {r.text: r.reject_reason for r in got} == bodies

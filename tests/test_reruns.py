@@ -1,6 +1,6 @@
 """Numbering that keeps every row, and jobs that run again after new data has arrived."""
 
-import shutil
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -28,9 +28,11 @@ def test_ordinal_keeps_rows_when_bounds_are_sampled(spark):
 def _grown(spark, data_dir, tmp_path, table, job, stored):
     """Run ``job`` over half of a capture, then over all of it, then once more."""
     root = tmp_path / "tables"
-    shutil.copytree(f"{data_dir}/sf0.001", root)
+    root.mkdir()
+    for file in Path(data_dir, "sf0.001").glob("*.parquet"):
+        if file.stem != table:
+            (root / file.name).symlink_to(file)
     whole = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet")
-    (root / f"{table}.parquet").unlink()
     whole.where("xxhash64(request_id) % 2 = 0").write.parquet(f"{root}/{table}.parquet")
     warehouse = Warehouse(spark, str(root), str(tmp_path / "out"))
     first = job(warehouse).count()
@@ -48,12 +50,3 @@ def test_new_click_captures_are_stored_once(spark, data_dir, tmp_path):
 
 def test_new_check_captures_are_stored_once(spark, data_dir, tmp_path):
     _grown(spark, data_dir, tmp_path, "check_requests", attribute_checks_job, "battery_check_actions")
-
-
-def test_entries_past_six_digits_are_read(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), str(tmp_path / "out"))
-    one = spark.createDataFrame([(1, "a")], "id long, name string")
-    one.write.parquet(f"{tmp_path}/out/t/1000000-append-x")
-    assert warehouse.read_appended("t", "x", one.schema).count() == 1
-    assert warehouse.append("t", one, "y", one.schema)
-    assert warehouse.read_appended("t", "y", one.schema).count() == 1

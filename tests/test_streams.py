@@ -32,6 +32,29 @@ def _run(spark, starter, capture_df, wh, ckpt, batches=None):
         q.awaitTermination()
 
 
+CLICKS = ("live_click_counts", "clicks", "unique_clickers")
+
+
+def _totals_stream(_, wh, ckpt, trigger):
+    return capture.start_totals_stream(wh, "notification_clicks", *CLICKS, ckpt, trigger)
+
+
+def test_totals_cover_several_streams(spark, data_dir, scratch):
+    """Two streams share the capture between them, one starts again with a new checkpoint; totals run in between."""
+    sf = f"{data_dir}/sf0.001"
+    folder = os.path.join(scratch, "clicks")
+    _split_capture(spark, sf, "click_requests", folder)
+    wh = Warehouse(spark, sf, os.path.join(scratch, "out"))
+    for turn, part in enumerate("0123"):
+        own = capture.read_capture(spark, folder, "click_requests", f"click_requests-{part}.parquet")
+        _run(spark, capture.start_click_stream, own, wh, os.path.join(scratch, f"ckpt-{turn}"))
+        if turn != 1:
+            _run(spark, _totals_stream, None, wh, os.path.join(scratch, "totals"))
+        stored = wh.read_appended("notification_clicks", "stream-").groupBy("campaign_id").agg(F.count("*").alias("c"), F.countDistinct("user_id").alias("u"))
+        if turn != 1:
+            assert sorted(map(tuple, capture.live_counts(wh, *CLICKS).collect())) == sorted(map(tuple, stored.collect()))
+
+
 def test_click_stream_matches_batch_after_restart(spark, sf001, scratch):
     folder = os.path.join(scratch, "clicks")
     _split_capture(spark, sf001, "click_requests", folder)
@@ -47,6 +70,7 @@ def test_click_stream_matches_batch_after_restart(spark, sf001, scratch):
     )
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    _run(spark, _totals_stream, None, wh, os.path.join(scratch, "totals"))
     live = {r.campaign_id: (r.clicks, r.unique_clickers) for r in capture.live_counts(wh, "live_click_counts", "clicks", "unique_clickers").collect()}
     exact = {
         r.campaign_id: (r.c, r.u)
