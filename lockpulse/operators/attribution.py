@@ -147,18 +147,3 @@ def latest_notification(requests: DataFrame, logs: DataFrame) -> DataFrame:
 def successful_sends(outcomes: DataFrame) -> DataFrame:
     """Provider outcomes that succeeded, in the shape of sends."""
     return outcomes.where(F.col("success")).select("campaign_id", "user_id", "lock_id", "sent_at")
-
-
-def retry_unattributed(requests: DataFrame, logs: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Actions for checks first rejected for lack of a send that now have one.
-
-    Sends are the log rows plus the successful outcomes not yet logged. Only
-    requests rejected as ``notification_not_found`` against the log alone
-    are retried; those still without a send give no row.
-    """
-    _, rejects = attribute_checks(requests, logs)
-    waiting = rejects.where(F.col("reject_reason") == NOT_FOUND).select("request_id")
-    retried = validate_checks(requests).join(waiting, "request_id", "left_semi")
-    sends = logs.select("campaign_id", "user_id", "lock_id", "sent_at").unionByName(successful_sends(outcomes))
-    actions, _ = attribute(retried, sends)
-    return actions

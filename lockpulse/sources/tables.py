@@ -7,7 +7,9 @@ Catalyst can prune columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lockpulse.sources.schemas import TABLES
 
@@ -25,14 +27,30 @@ def read_locks(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     """Scan a lock-store export (Parquet or JSON lines) with the fixed lock schema.
 
     Items are schemaless in the store, so an attribute missing from an item
-    or from the whole export reads as NULL.
+    or from the whole export reads as NULL. JSON lines may hold an item plainly, as ``{"lock_id": 7}``, or in the store's
+    own form, where each value says its type: ``{"Item": {"lock_id": {"N": "7"}, "model": {"S": "LX-100"}}}``.
     """
-    reader = spark.read.schema(TABLES["locks"])
-    if fmt == "json":
-        return reader.json(path)
+    locks = TABLES["locks"]
     if fmt == "parquet":
-        return reader.parquet(path)
-    raise ValueError(f"unsupported lock export format: {fmt}")
+        return spark.read.schema(locks).parquet(path)
+    if fmt != "json":
+        raise ValueError(f"unsupported lock export format: {fmt}")
+    value = StructType([StructField("S", StringType()), StructField("N", StringType())])
+    item = StructField(STORED_ITEM, StructType([StructField(f.name, value) for f in locks]))
+    rows = spark.read.schema(StructType([*locks.fields, item])).json(path)
+    return rows.select([F.coalesce(f.name, _attribute(f)).alias(f.name) for f in locks])
+
+
+#: Under this name an export in the lock store's own form has each item.
+STORED_ITEM = "Item"
+
+
+def _attribute(field: StructField) -> Column:
+    """An attribute of a stored item. Numbers are written as text; what can't be read as one is NULL."""
+    value = F.col(f"{STORED_ITEM}.{field.name}")
+    if isinstance(field.dataType, StringType):
+        return F.coalesce(value["S"], value["N"])
+    return F.coalesce(value["N"], value["S"]).try_cast("decimal(38,0)").try_cast(field.dataType)
 
 
 def read_jdbc_table(
@@ -52,8 +70,6 @@ def read_jdbc_table(
     Column names match regardless of case (databases may upper-case them);
     a column the database lacks reads as NULL.
     """
-    from pyspark.sql import functions as F
-
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)

@@ -80,5 +80,5 @@ def test_dispatch_is_the_only_python_step(spark, sf001):
         return pd.DataFrame({"success": [True] * len(batch), "error": [None] * len(batch)})
 
     plan = _plan(delivery.dispatch(payload, accept, pause_s=0.0))
-    assert "FlatMapGroupsInPandas" in plan
+    assert "MapInPandas" in plan
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
