@@ -119,9 +119,10 @@ def gather(flat: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes lists of texts, remembering the tokens of chunks met before."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, special: bool = True):
         self.vocabulary = vocabulary
-        self.special = re.compile("(" + "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
+        names = sorted(vocabulary.special, key=len, reverse=True) if special else []
+        self.special = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
         self.forget()
 
     def forget(self) -> None:
@@ -135,7 +136,7 @@ class Encoder:
 
     def learn(self, chunks: list[str]) -> None:
         """Merge the words of new chunks and remember the chunks' tokens."""
-        special = self.vocabulary.special
+        special = self.vocabulary.special if self.special else {}
         words: dict[str, int] = {}
         spelled = [[c] if c in special else WORDS.findall(c) for c in chunks]
         own = np.fromiter((words.setdefault(w, len(words)) for s in spelled for w in s), np.int64)
@@ -167,9 +168,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder_of(file: bytes) -> Encoder:
+def encoder_of(file: bytes, special: bool = True) -> Encoder:
     """One encoder for all tasks that a worker runs in turn."""
-    return Encoder(Vocabulary(file))
+    return Encoder(Vocabulary(file), special)
 
 
 def binaries(flat: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -186,18 +187,21 @@ def decoded(vocabulary: Vocabulary, flat: np.ndarray, sizes: np.ndarray) -> list
     return [text[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:], strict=False)]
 
 
-def _mapped(df: DataFrame, column: str, fields: list, tokenizer_file: str, work: Callable, keep) -> DataFrame:
+def _mapped(df: DataFrame, column: str, fields: list, tokenizer_file: str, work: Callable, keep, special: bool = True) -> DataFrame:
     with open(tokenizer_file, "rb") as f:  # the vocabulary travels to the tasks, so only the driver needs the file
         shared = df.sparkSession.sparkContext.broadcast(f.read())
 
     def start() -> Callable:
-        return work(encoder_of(shared.value))
+        return work(encoder_of(shared.value, special))
 
     return map_texts(df, column, fields, start, keep)
 
 
-def encode(df: DataFrame, tokenizer_file: str, text: str = "text", keep: list[str] | None = None, width: int = 4) -> DataFrame:
-    """Add ``token_ids``: each text's ids as little-endian unsigned integers of ``width`` bytes."""
+def encode(df: DataFrame, tokenizer_file: str, text: str = "text", keep: list[str] | None = None, width: int = 4, special: bool = True) -> DataFrame:
+    """Add ``token_ids``: each text's ids as little-endian unsigned integers of ``width`` bytes.
+
+    Unless ``special``, the name of a special token in a text, such as ``<|endoftext|>``, is text like any other.
+    """
 
     def work(encoder: Encoder) -> Callable:
         def run(texts: list[str | None]) -> list:
@@ -206,7 +210,7 @@ def encode(df: DataFrame, tokenizer_file: str, text: str = "text", keep: list[st
 
         return run
 
-    return _mapped(df, text, [StructField("token_ids", BinaryType())], tokenizer_file, work, keep)
+    return _mapped(df, text, [StructField("token_ids", BinaryType())], tokenizer_file, work, keep, special)
 
 
 def decode(df: DataFrame, tokenizer_file: str, token_ids: str = "token_ids", keep: list[str] | None = None) -> DataFrame:

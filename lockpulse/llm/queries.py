@@ -6,6 +6,7 @@ Digests stand for long results: tokens, texts and turns themselves come from the
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +54,17 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def private_data(spark: SparkSession, folder: str, secret: str = "corpus") -> DataFrame:
+def surrogate_secret(spark: SparkSession) -> str:
+    """The secret key of surrogates, from the setting ``lockpulse.surrogateKey``.
+
+    Without that setting each call gets a key that nobody knows, so its surrogates match no others.
+    """
+    return spark.conf.get("lockpulse.surrogateKey", None) or secrets.token_hex(32)
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with surrogates in place of personal data."""
-    return surrogates.with_surrogates(table(spark, folder, "documents").select("doc_id", "text"), secret)
+    return surrogates.with_surrogates(table(spark, folder, "documents").select("doc_id", "text"), surrogate_secret(spark))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Replacing personal data by surrogates of the same kind.
 
 Every entity found in a text is replaced by an invented one that looks alike: digits by digits, letters by letters
-of the same script and case, separators kept, valid octets in addresses, given names with an ending that suits the
-person's title. The replacement depends on a secret key and on the entity alone, so the same number, address or
+of the same script and case, separators kept. Names are made of syllables, given names with an ending that suits the
+person's title. Addresses have valid octets, bank accounts their country, accounts and cards valid check digits, secrets the
+prefix that tells what they open. The replacement depends on a secret key and on the entity alone, so the same number, address or
 surname gets the same surrogate wherever it stands and however it is punctuated. Names are found behind a title; where
 the same text mentions them again without one, they are replaced as well. Surrogates are checked over the
 whole corpus: if two entities would share one, or one would equal an entity that really occurs, another is drawn.
@@ -12,6 +13,8 @@ All work is done by Spark's own column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +63,11 @@ WITH_WORDS = f"{PATTERN}|{ALONE}{WORD}"
 DIGITS_ONLY = ("phone", "national_id", "card")
 #: After so many surrogates that were taken, those of the same length count as used up.
 DRAWS = 8
+#: Consonants and vowels of names, by the script of the letter that is replaced.
+SYLLABLES = {"[a-z]": ("bdfglmnprstv", "aeiou"), r"\p{IsCyrillic}": ("бвгдзклмнпрст", "аеиоу"), r"\p{IsGreek}": ("βγδθκλμνπρστ", "αειου")}
+NAMES = ("woman", "man", "anyone", "surname")
+#: How secrets begin that say what they are for.
+PREFIX = r"^(sk[-_](?:live_|test_|proj-)?|ghp_|AKIA|xox[abp]-|)"
 #: Letters to draw from, by the script of the letter that is replaced.
 ALPHABETS = {"[a-z]": "abcdefghijklmnopqrstuvwxyz", r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшэюя", r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω", r"\p{L}": "aeioubdfgklmnprst"}
 
@@ -79,7 +87,7 @@ def parts_of(entity: Column) -> Column:
     surname are parts of their own, so that a person's surname alone leads to the same surrogate.
     """
     kind = kind_of(entity)
-    lead = F.when(kind == "phone", F.regexp_extract(entity, f"^({COUNTRY}|)", 1)).when(kind == "ipv6", F.substring(entity, 1, 1)).when(kind == "name", F.regexp_extract(entity, r"^(\p{L}+\.? )", 1)).otherwise("")
+    lead = F.when(kind == "phone", F.regexp_extract(entity, f"^({COUNTRY}|)", 1)).when(kind == "ipv6", F.substring(entity, 1, 1)).when(kind == "name", F.regexp_extract(entity, r"^(\p{L}+\.? )", 1)).when(kind == "secret", F.regexp_extract(entity, PREFIX, 1)).otherwise("")
     tail = F.when(kind == "email", F.regexp_extract(entity, r"(\.\p{L}+)$", 1)).otherwise("")
     rest = F.substring(entity, F.length(lead) + 1, F.length(entity) - F.length(lead) - F.length(tail))
     given = F.when(entity.rlike(rf"^(?:{WOMEN})\.? "), "woman").when(entity.rlike(rf"^(?:{ANYONE})\.? "), "anyone").otherwise("man")
@@ -93,23 +101,64 @@ def parts_of(entity: Column) -> Column:
     return F.struct(lead.alias("lead"), F.when(kind == "name", named).otherwise(F.array(part(kind, rest))).alias("parts"), tail.alias("tail"))
 
 
+def remainder_97(account: Column) -> Column:
+    """The remainder by 97 of an account's digits and letters, where a to z stand for 10 to 35."""
+    signs = F.split(F.regexp_replace(account, "[^0-9a-z]", ""), "")
+
+    def add(total: Column, c: Column) -> Column:
+        number = F.ascii(c)
+        return F.when(c == "", total).when(number >= 97, (total * 100 + number - 87) % 97).otherwise((total * 10 + number - 48) % 97)
+
+    return F.aggregate(signs, F.lit(0), add)
+
+
+def account_number(key: Column, drawn: Column) -> Column:
+    """A bank account of the same country with the ``drawn`` digits and letters, and the two check digits that they need."""
+    country, rest = F.substring(key, 1, 2), F.substring(drawn, F.lit(5), F.length(drawn))
+    check = 98 - remainder_97(F.concat(rest, country, F.lit("00")))
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), rest)
+
+
+def card_number(key: Column, drawn: Column) -> Column:
+    """A card of the same kind, told by its first digit, with the ``drawn`` digits and the last one that they need."""
+    body = F.concat(F.substring(key, 1, 1), F.substring(drawn, F.lit(2), F.length(drawn) - 2))
+    doubled = lambda d: F.when(d > 4, d * 2 - 9).otherwise(d * 2)
+    digits = F.transform(F.split(F.reverse(body), ""), lambda c, i: F.when(c == "", 0).when(i % 2 == 0, doubled(c.try_cast("int"))).otherwise(c.try_cast("int")))
+    return F.concat(body, F.pmod(-F.aggregate(digits, F.lit(0), lambda total, d: total + d), F.lit(10)).cast("string"))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def surrogate_key(kind: Column, key: Column, attempt: Column, secret: str) -> Column:
     """The key of the entity that takes this one's place. It is a letter or digit longer for every ``DRAWS`` attempts."""
     key = F.concat(key, F.repeat(F.substring(key, -1, 1), F.floor(attempt / DRAWS).cast("int")))
     digest = F.concat(*[F.sha2(F.concat_ws("\x1f", F.lit(secret), F.lit(str(n)), kind, attempt.cast("string"), key), 256) for n in (0, 1)])
+    return bound(key, lambda key: bound(digest, lambda digest: drawn_key(kind, key, digest)))
+
+
+def drawn_key(kind: Column, key: Column, digest: Column) -> Column:
+    """A key like ``key``, drawn by the hexadecimal digits of ``digest``."""
     draw = lambda i: F.conv(F.substring(digest, (i % 64) * 2 + 1, F.lit(2)), 16, 10).cast("int")
-    pick = lambda letters, i: F.substring(F.lit(letters), draw(i) % len(letters) + 1, F.lit(1))
+    is_name = kind.isin(*NAMES)
 
     def letter(c: Column, i: Column) -> Column:
-        out = F.when(c.rlike("[0-9]"), pick("0123456789", i)).when(kind.isin("secret", "ipv6") & c.rlike("[a-f]"), pick("abcdef", i))
-        for script, letters in ALPHABETS.items():
-            out = out.when(c.rlike(script), pick(letters, i))
-        return out.otherwise(c)
+        letters = F.when(c.rlike("[0-9]"), "0123456789").when(kind.isin("secret", "ipv6") & c.rlike("[a-f]"), "abcdef")
+        for script, (consonants, vowels) in SYLLABLES.items():
+            letters = letters.when(is_name & c.rlike(script), F.when(i % 2 == 0, consonants).otherwise(vowels))
+        for script, own in ALPHABETS.items():
+            letters = letters.when(c.rlike(script), own)
+        return bound(letters.otherwise(c), lambda own: F.substring(own, draw(i) % F.greatest(F.length(own), F.lit(1)) + 1, F.lit(1)))
+
+    def finished(plain: Column) -> Column:
+        ending = F.when(key.rlike(r"\p{IsCyrillic}$"), F.when(kind == "woman", "а").otherwise("н")).when(key.rlike(r"\p{IsGreek}$"), F.when(kind == "woman", "α").otherwise("ς")).otherwise(F.when(kind == "woman", "a").otherwise("o"))
+        octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (draw(i) % 254 + 1).cast("string")), ".")
+        named = F.concat(F.substring(plain, F.lit(1), F.length(plain) - 1), ending)
+        return F.when(kind == "ip", octets).when(kind == "iban", account_number(key, plain)).when(kind == "card", card_number(key, plain)).when(kind.isin("woman", "man"), named).otherwise(plain)
 
-    plain = F.array_join(F.transform(F.split(key, ""), letter), "")
-    ending = F.when(key.rlike(r"\p{IsCyrillic}$"), F.when(kind == "woman", "а").otherwise("н")).when(key.rlike(r"\p{IsGreek}$"), F.when(kind == "woman", "α").otherwise("ς")).otherwise(F.when(kind == "woman", "a").otherwise("o"))
-    octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (draw(i) % 254 + 1).cast("string")), ".")
-    return F.when(kind == "ip", octets).when(kind.isin("woman", "man"), F.concat(F.substring(plain, F.lit(1), F.length(plain) - 1), ending)).otherwise(plain)
+    return bound(F.array_join(F.transform(F.split(key, ""), letter), ""), finished)
 
 
 def spelled(kind: Column, raw: Column, key: Column) -> Column:
@@ -156,20 +205,25 @@ def redrawn(df: DataFrame, text: str, secret: str) -> DataFrame:
         drawn = judged.select("kind", "key", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
 
 
-def with_surrogates(df: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def with_surrogates(df: DataFrame, secret: str, text: str = "text") -> DataFrame:
     """Replace all personal data in ``text`` and add ``n_replaced``.
 
-    Null texts stay null with 0 replaced. Rows may share a ``key`` or lack one. An input column ``n_replaced`` is
-    replaced. Surrogates depend on which entities occur in ``df`` only where two would otherwise meet.
+    Whoever knows ``secret`` can find out what a surrogate stands for by trying. Null texts stay null with 0 replaced. Rows
+    need no key, and equal texts are changed alike. An input column ``n_replaced`` is replaced. Surrogates depend on which
+    entities occur in ``df`` only where two would otherwise meet.
     """
+    if not secret:
+        raise ValueError("surrogates need a secret key")
     columns = [c for c in df.columns if c != "n_replaced"]
     again = redrawn(df, text, secret)
     attempts = F.lit(None).cast("map<string,int>")
     out = df.select(*[f"`{c}`" for c in columns])
     if not again.isEmpty():
-        hit = occurring(df, text, key).distinct().join(again, ["kind", "key"]) if key not in ("kind", "key") else None
-        own = hit.groupBy(F.col(key).alias("_key")).agg(F.map_from_entries(F.collect_set(F.struct(F.concat_ws(":", "kind", "key"), "attempt"))).alias("_attempts"))
-        out = out.join(own, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+        # few texts have an entity whose first surrogate was taken; they are told by their digest
+        digest = F.md5(F.col(text).cast("binary"))
+        hit = occurring(df.select(digest.alias("_digest"), text), text, "_digest").distinct().join(again, ["kind", "key"])
+        own = hit.groupBy("_digest").agg(F.map_from_entries(F.collect_set(F.struct(F.concat_ws(":", "kind", "key"), "attempt"))).alias("_attempts"))
+        out = out.withColumn("_digest", digest).join(own, "_digest", "left")
         attempts = F.col("_attempts")
 
     out = out.withColumn("_names", names_in(F.col(text)))

@@ -137,7 +137,7 @@ def judge(pages: DataFrame, rules: dict[str, str], texts: DataFrame, url: str =
     rule = fitting_rule(F.col("host"), F.col("path"), list(rules))
     verdict = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
     ruled = lambda df: df.withColumn("rule", rule).withColumn("verdict", verdict)
-    addresses = written(with_tokens(ruled(rows.select("host", "path").distinct()), word_counts(texts)), "addresses")
+    addresses = written(with_tokens(ruled(rows.select("host", "path").distinct()), written(word_counts(texts), "words")), "addresses")
     model = learned(addresses.where("verdict is not null"))
     if model is None:
         return ruled(rows).select("row.*", "host", "path", "rule", F.coalesce("verdict", F.lit(ALLOW)).alias("verdict"), F.lit(None).cast("double").alias("weight"))
