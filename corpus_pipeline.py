@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockpulse.llm import benchmark_text, bpe, language_id, simhash, surrogates
-from lockpulse.llm.queries import table, tokenizer_file
+from lockpulse.llm.queries import surrogate_secret, table, tokenizer_file
 from lockpulse.llm.scratch import written
 
 
@@ -51,7 +51,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put surrogates in place of personal data."""
-    return with_text(docs, surrogates.with_surrogates(docs, "corpus"))
+    return with_text(docs, surrogates.with_surrogates(docs, surrogate_secret(spark)))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -70,6 +70,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the table ``documents`` in ``folder`` through all stages; returns the tokens of what is left."""
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, folder), name)
