@@ -278,7 +278,8 @@ def train(
     known = labels.where(F.col(key).isNotNull()).groupBy(key).agg(*agreed)
     level = min(1.0, max_labelled / max(known.count(), 1)) * 1_000_000
     features = map_texts(df, text, [StructField("_text", BinaryType()), StructField("_pages", BinaryType())], start, [key], also=metadata)
-    documents = written(features.join(known.withColumn("_known", F.lit(True)), key, "left"), "features")
+    # labels grow with the documents, so they are never sent to every task
+    documents = written(features.join(known.withColumn("_known", F.lit(True)).hint("shuffle_merge"), key, "left"), "features")
     sample = documents.where(F.col("_known") & (F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < level))
     rows = sample.select(key, "_text", "_pages", *targets).toPandas().sort_values(key)
     views = [unpacked(pa.array(rows[c], pa.binary())) for c in ("_text", "_pages")]
