@@ -125,7 +125,9 @@ def whitened_components(vectors: DataFrame) -> DataFrame:
     number, sums, shares, error = (0, [], [], 0.0) if model is None else (model.count, model.sums.tolist(), model.explained.tolist(), whitening.error(vectors, model, "vector"))
     apart = F.zip_with("vector", F.lit(sums).cast("array<long>"), lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(number)), total))
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
-    each = white.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    # in a step of its own, or else it would be worked out again for each component
+    whole = white.select("vec_id", deviation.alias("deviation"), "whitened")
+    each = whole.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
     return each.select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
