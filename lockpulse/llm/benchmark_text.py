@@ -74,31 +74,21 @@ def search_shard(texts: list[str | None], phrases: Phrases) -> tuple[list[int],
     words[at] = np.fromiter(map(phrases.numbers.get, (w for x in each for w in x), repeat(1)), np.int64, len(at))
     spans: list[list[dict]] = [[] for _ in texts]
     items: list[list[str]] = [[] for _ in texts]
-    # a phrase fits only where at least as many known words stand in a row, so only such stretches are indexed
-    first, last = runs(words > 1)
-    long = last - first >= (phrases.sizes.min() if len(phrases.sizes) else len(words) + 1)
-    if long.any():
-        inside = np.zeros(len(words) + 1, np.int8)
-        inside[first[long]], inside[last[long]] = 1, -1
-        inside = np.cumsum(inside[:-1]) > 0
-        inside[last[long]] = True  # the 1 after each stretch keeps it apart from the next
-        place = np.flatnonzero(inside)
-        phrase, where = FMIndex(words[place]).search(phrases.words, phrases.starts, phrases.sizes)
-        if len(phrase):
-            begin = place[where]
-            hit = np.zeros(len(words) + 1, np.int64)
-            np.add.at(hit, begin, 1)
-            np.add.at(hit, begin + phrases.sizes[phrase], -1)
-            starts_of = np.concatenate([[0], ends[:-1]]) + np.arange(len(each))
-            document = np.searchsorted(starts_of, begin, side="right") - 1
-            for d, i in np.unique(np.stack([document, phrases.of[phrase]], 1), axis=0).tolist():
-                items[d].append(phrases.items[i])
-            first, last = runs(np.cumsum(hit[:-1]) > 0)
-            owner = np.searchsorted(starts_of, first, side="right") - 1
-            for d in np.unique(owner).tolist():
-                bounds = [m.span() for m in WORDS.finditer(texts[d])]
-                own = owner == d
-                spans[d] = [{"start": bounds[a][0], "end": bounds[b - 1][1], "words": b - a} for a, b in zip((first[own] - starts_of[d]).tolist(), (last[own] - starts_of[d]).tolist(), strict=True)]
+    phrase, begin = FMIndex(words).search(phrases.words, phrases.starts, phrases.sizes)
+    if len(phrase):
+        hit = np.zeros(len(words) + 1, np.int64)
+        np.add.at(hit, begin, 1)
+        np.add.at(hit, begin + phrases.sizes[phrase], -1)
+        starts_of = np.concatenate([[0], ends[:-1]]) + np.arange(len(each))
+        document = np.searchsorted(starts_of, begin, side="right") - 1
+        for d, i in np.unique(np.stack([document, phrases.of[phrase]], 1), axis=0).tolist():
+            items[d].append(phrases.items[i])
+        first, last = runs(np.cumsum(hit[:-1]) > 0)
+        owner = np.searchsorted(starts_of, first, side="right") - 1
+        for d in np.unique(owner).tolist():
+            bounds = [m.span() for m in WORDS.finditer(texts[d])]
+            own = owner == d
+            spans[d] = [{"start": bounds[a][0], "end": bounds[b - 1][1], "words": b - a} for a, b in zip((first[own] - starts_of[d]).tolist(), (last[own] - starts_of[d]).tolist(), strict=True)]
     return sizes.tolist(), spans, [sorted(set(x)) for x in items]
 
 
