@@ -108,9 +108,15 @@ def list_campaigns(effectiveness: DataFrame, campaign_id: str | None = None) ->
     return ordered.select("ordinal", *EFFECTIVENESS_COLUMNS).orderBy("ordinal")
 
 
-def campaign_stats(effectiveness: DataFrame, campaign_id: str) -> DataFrame:
-    """One campaign's effectiveness row; the id matches regardless of case."""
-    return effectiveness.where(F.lower("campaign_id") == F.lit(campaign_id.lower()))
+def campaign_stats(campaigns: DataFrame, clicks: DataFrame, actions: DataFrame, campaign_id: str) -> DataFrame:
+    """One campaign's effectiveness row; the id matches regardless of case.
+
+    The small campaign table is asked first how the id is stored, so that the scans of clicks and checks can skip all
+    other campaigns.
+    """
+    named = campaigns.select("campaign_id").where(F.lower("campaign_id") == F.lit(campaign_id.lower())).distinct()
+    stored = F.col("campaign_id").isin([r.campaign_id for r in named.collect()])
+    return campaign_effectiveness(campaigns.where(stored), clicks.where(stored), actions.where(stored))
 
 
 def _recent(effectiveness: DataFrame, lookback_start: datetime) -> DataFrame:

@@ -1,7 +1,7 @@
 """Erasing users and the rows that name them.
 
 A delete is a set of left-anti joins against the requested user ids, and
-each table is written as a new snapshot, never over the files being read.
+only the parts of a table that name one of them need to be written again.
 The three policies follow the possible foreign-key actions on clicks:
 ``restrict`` refuses users who have clicks, ``cascade`` removes their clicks
 too, and ``set_null`` keeps their clicks with the user detached.
@@ -22,10 +22,15 @@ POLICIES = ("restrict", "cascade", "set_null")
 
 @dataclass
 class Erasure:
-    """Per-user outcome plus the new version of each affected table."""
+    """Per-user outcome, each affected table as it shall be, and those of its present rows that change or go.
+
+    ``key`` is the column of the tables that names the user.
+    """
 
     report: DataFrame
     tables: dict[str, DataFrame]
+    changed: dict[str, DataFrame]
+    key: str
 
 
 def _count_by_user(df: DataFrame, requested: DataFrame, name: str) -> DataFrame:
@@ -98,7 +103,8 @@ def delete_users(tables: dict[str, DataFrame], user_ids: DataFrame, policy: str
                 for c in clicks.columns
             ]
         )
-    return Erasure(report, new_tables)
+    changed = {name: tables[name].join(deleting, "user_id", "left_semi") for name in new_tables}
+    return Erasure(report, new_tables, changed, "user_id")
 
 
 #: Tables that name a user, and what a report calls their rows.
@@ -144,4 +150,5 @@ def erase_everywhere(tables: dict[str, DataFrame], requests: DataFrame) -> Erasu
     report = requested.join(counts, "user_id", "left").select(
         "user_id", "requested_at", *[F.coalesce(NAMING_USERS[name], zero).alias(NAMING_USERS[name]) for name in named]
     )
-    return Erasure(report, {n: rows.join(gone, "_named", "left_anti").drop("_named") for n, rows in named.items()})
+    left, changed = ({n: rows.join(gone, "_named", kind) for n, rows in named.items()} for kind in ("left_anti", "left_semi"))
+    return Erasure(report, left, changed, "_named")

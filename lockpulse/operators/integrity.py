@@ -74,6 +74,15 @@ def _finding(column: str, rule: str, broken: Column) -> Column:
     return F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
 
 
+def _broken_rules(rules: ColumnRules) -> Column:
+    """The column rules that a row breaks."""
+    checks = [_finding(c, "not_null", F.col(c).isNull()) for c in rules.not_null]
+    checks += [_finding(c, "bad_uuid", F.col(c).isNotNull() & ~is_uuid(F.col(c))) for c in rules.uuid]
+    checks += [_finding(c, "too_long", F.length(F.col(c)) > n) for c, n in rules.max_length]
+    checks += [_finding(c, "bad_address", F.col(c).isNotNull() & ~is_single_address(F.col(c))) for c in rules.address]
+    return F.array_compact(F.array(*checks))
+
+
 def check_columns(df: DataFrame, table: str) -> DataFrame:
     """One row per (row, column, rule) broken: the row key, column_name and rule.
 
@@ -81,11 +90,24 @@ def check_columns(df: DataFrame, table: str) -> DataFrame:
     a NULL value breaks only not_null.
     """
     rules = RULES[table]
-    checks = [_finding(c, "not_null", F.col(c).isNull()) for c in rules.not_null]
-    checks += [_finding(c, "bad_uuid", F.col(c).isNotNull() & ~is_uuid(F.col(c))) for c in rules.uuid]
-    checks += [_finding(c, "too_long", F.length(F.col(c)) > n) for c, n in rules.max_length]
-    checks += [_finding(c, "bad_address", F.col(c).isNotNull() & ~is_single_address(F.col(c))) for c in rules.address]
-    found = df.select(rules.row_key, F.explode(F.array_compact(F.array(*checks))).alias("_f"))
+    found = df.select(rules.row_key, F.explode(_broken_rules(rules)).alias("_f"))
+    return found.select(rules.row_key, "_f.column_name", "_f.rule")
+
+
+def check_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
+    """What ``check_columns`` finds in a table, and its orphans under the rule ``orphan``, all in one scan of it.
+
+    Only keys and the rules broken so far, mostly none, travel to the parent tables.
+    """
+    rules = RULES[table]
+    references = [key[1:] for key in FOREIGN_KEYS if key[0] == table]
+    out = tables[table].select(rules.row_key, *[column for column, _, _ in references], _broken_rules(rules).alias("_found"))
+    for column, parent, parent_column in references:
+        known = tables[parent].select(F.col(parent_column).alias("_parent")).dropna().distinct()
+        out = out.join(known, F.col(column) == F.col("_parent"), "left")
+        orphan = F.array(_finding(column, "orphan", F.col(column).isNotNull() & F.col("_parent").isNull()))
+        out = out.withColumn("_found", F.concat("_found", F.array_compact(orphan))).drop("_parent")
+    found = out.select(rules.row_key, F.explode("_found").alias("_f"))
     return found.select(rules.row_key, "_f.column_name", "_f.rule")
 
 
@@ -119,7 +141,7 @@ def audit_findings(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violation as a row: table_name, rule, column_name and the offending key as text."""
     parts = []
     for table, rules in RULES.items():
-        found = check_columns(tables[table], table)
+        found = check_rows(tables, table)
         parts.append(
             found.select(
                 F.lit(table).alias("table_name"), "rule", "column_name",
@@ -136,15 +158,6 @@ def audit_findings(tables: dict[str, DataFrame]) -> DataFrame:
                     F.concat_ws(",", *[F.col(k).cast("string") for k in keys]).alias("row_key"),
                 )
             )
-    for child, column, parent, parent_column in FOREIGN_KEYS:
-        row_key = RULES[child].row_key
-        orphans = orphan_rows(tables[child], column, row_key, tables[parent], parent_column)
-        parts.append(
-            orphans.select(
-                F.lit(child).alias("table_name"), F.lit("orphan").alias("rule"), F.lit(column).alias("column_name"),
-                F.col(row_key).cast("string").alias("row_key"),
-            )
-        )
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -87,18 +87,24 @@ def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
 ERASED_TABLES = ["users", "lock_user_mapping", "notification_logs", "notification_clicks", "battery_check_actions"]
 
 
+def _store(warehouse: Warehouse, result: erasure.Erasure, label: str) -> DataFrame:
+    """Write the report, then the tables; returns the report.
+
+    The users themselves come last, as the other tables are compared with them. A run that was stopped can be repeated.
+    """
+    report = warehouse.save(label, result.report)
+    for name in sorted(result.tables, key=lambda name: name == "users"):
+        warehouse.rewrite(name, result.tables[name], result.changed[name], result.key)
+    return report
+
+
 def delete_users_job(warehouse: Warehouse, user_ids: DataFrame, policy: str = "restrict") -> DataFrame:
     """Erase the requested users under ``policy``; return the per-user report.
 
-    The report is written and read back first, then every affected table as a new version, so no table is overwritten
-    while it is being read.
+    Partitions that don't name any of these users aren't written again.
     """
     tables = {name: warehouse.read(name, runs=True) for name in ERASED_TABLES}
-    result = erasure.delete_users(tables, user_ids, policy)
-    report = warehouse.save(f"erasure_{policy}", result.report)
-    for name, frame in result.tables.items():
-        warehouse.replace(name, frame)
-    return report
+    return _store(warehouse, erasure.delete_users(tables, user_ids, policy), f"erasure_{policy}")
 
 
 def delete_users(spark: SparkSession, root: str, user_ids: DataFrame, policy: str = "restrict") -> DataFrame:
@@ -109,14 +115,11 @@ def delete_users(spark: SparkSession, root: str, user_ids: DataFrame, policy: st
 def erase_requested_users_job(warehouse: Warehouse) -> DataFrame:
     """Carry out the queued erasure requests in every table that names users, captured requests included.
 
-    The report is written first, then each table as a new version; jobs that take in captures read these versions.
+    Jobs that take in captures read what is left of them. Partitions that don't name any of these users aren't written
+    again.
     """
     tables = {name: warehouse.read(name, runs=True) for name in erasure.NAMING_USERS}
-    result = erasure.erase_everywhere(tables, warehouse.read("erasure_requests"))
-    report = warehouse.save("erased_users", result.report)
-    for name, rows in result.tables.items():
-        warehouse.replace(name, rows)
-    return report
+    return _store(warehouse, erasure.erase_everywhere(tables, warehouse.read("erasure_requests")), "erased_users")
 
 
 def erase_requested_users(spark: SparkSession, root: str) -> DataFrame:

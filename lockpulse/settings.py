@@ -7,7 +7,8 @@ scheduler can submit the same job for any report date.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import os
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
@@ -28,13 +29,14 @@ class RunSettings:
     """Parameters of a campaign run or report.
 
     ``as_of`` is the instant the run treats as "now": the reference time of
-    the lock-store export being analysed. Passing it explicitly keeps results
-    reproducible; the wall clock is never read. A send records its outcomes
+    the lock-store export being analysed. It has no default: a run that needs
+    it fails unless ``lockpulse.asOf`` or the environment variable
+    LOCKPULSE_AS_OF gives it. A send records its outcomes
     after every ``wave_batches`` batches of each shard. One batch leaves every
     ``send_pause_s`` seconds over the whole run, shared by ``senders`` tasks.
     """
 
-    as_of: str = "2026-03-02T12:00:00Z"
+    as_of: str | None = field(default_factory=lambda: os.environ.get("LOCKPULSE_AS_OF"))
     threshold_days: int = 30
     weeks: int = 8
     batch_size: int = 100
@@ -47,6 +49,8 @@ class RunSettings:
 
     @property
     def as_of_instant(self) -> datetime:
+        if not self.as_of:
+            raise ValueError("say when the run takes place: set lockpulse.asOf or LOCKPULSE_AS_OF to an ISO-8601 instant")
         return parse_instant(self.as_of)
 
     @property
@@ -73,7 +77,8 @@ class RunSettings:
             raise ValueError("senders must be at least 1")
         if not isinstance(self.shards, int) or self.shards < 1:
             raise ValueError("shards must be at least 1")
-        self.as_of_instant
+        if self.as_of:
+            parse_instant(self.as_of)
         return self
 
     @classmethod

@@ -23,6 +23,8 @@ from lockpulse.sources.schemas import TABLES
 from lockpulse.sources.tables import table_path
 
 RUN = "run"
+#: Partitions that hold the rows of a source table once a job has changed some of them.
+BASE_PARTS = 64
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -189,6 +191,27 @@ class Warehouse:
         if late := [r.split("=", 1)[1] for r in self._runs(name, version) - runs]:
             self._write(name, new, self._written(name, version, schema or TABLES[name]).where(F.col(RUN).isin(late)), schema)
 
+    def rewrite(self, name: str, rows: DataFrame, changed: DataFrame, key: str) -> None:
+        """Store a table of which only some rows were changed or removed, leaving the partitions without any of them alone.
+
+        ``rows`` is the whole table as it shall be, with ``run``; ``changed`` has the ``run`` of each row that isn't as
+        it was. Source tables are read-only, so the first change to one of their rows copies the table, with its rows dealt to
+        BASE_PARTS partitions by ``key``: later changes touch only those of their keys.
+        """
+        runs = {r[0] for r in changed.select(RUN).distinct().collect()}
+        if not runs:
+            return
+        if None not in runs:
+            kept = self.save(f"{name}-rewritten", rows.where(F.col(RUN).isin(list(runs))).select(*TABLES[name].fieldNames(), RUN))
+            version = self._version(name)
+            self._write(name, version, kept, None)
+            for run in runs - {r[0] for r in kept.select(RUN).distinct().collect()}:
+                # a run without rows left stays as an empty partition, so that it still counts as done
+                self.spark.createDataFrame([], TABLES[name]).write.mode("overwrite").parquet(f"{self._path(name, version)}/{RUN}={run}")
+            return
+        part = F.concat(F.lit("base-"), F.lpad(F.pmod(F.xxhash64(key), F.lit(BASE_PARTS)).cast("string"), 3, "0"))
+        self.replace(name, rows.withColumn(RUN, F.coalesce(RUN, part)).hint("rebalance", F.col(RUN)))
+
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a job result (report, findings) as a new folder and read it back.
 

@@ -5,6 +5,9 @@ import pytest
 
 from lockpulse.session import build_session
 
+# When the jobs under test take place; the test tables were made for this time.
+os.environ["LOCKPULSE_AS_OF"] = "2026-03-02T12:00:00Z"
+
 
 @pytest.fixture(scope="session")
 def spark():

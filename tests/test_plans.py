@@ -82,3 +82,27 @@ def test_dispatch_is_the_only_python_step(spark, sf001):
     plan = _plan(delivery.dispatch(payload, accept, pause_s=0.0))
     assert "MapInPandas" in plan
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_the_audit_reads_the_send_log_once_for_columns_and_references(spark, sf001):
+    from lockpulse.operators.integrity import check_rows
+    from lockpulse.sources.tables import read_table
+
+    tables = {name: read_table(spark, sf001, name) for name in integrity.STORED}
+    found = check_rows(tables, "notification_logs")
+    assert _plan(found).count("notification_logs.parquet") == 1
+    apart = integrity.check_columns_logs(spark, sf001).count() + integrity.orphan_log_users(spark, sf001).count() + integrity.orphan_log_campaigns(spark, sf001).count()
+    assert found.count() == apart
+
+
+def test_one_campaign_is_filtered_in_the_scans(spark, sf001):
+    from lockpulse.operators.analytics import campaign_effectiveness, campaign_stats
+    from lockpulse.sources.tables import read_table
+
+    tables = [read_table(spark, sf001, name) for name in ("notification_campaigns", "notification_clicks", "battery_check_actions")]
+    wanted = campaign_effectiveness(*tables).orderBy("campaign_id").first()
+    got = campaign_stats(*tables, wanted.campaign_id.upper())
+    scans = [line for line in _plan(got).splitlines() if "FileScan" in line]
+    assert len(scans) == 3 and all(wanted.campaign_id in line.split("PushedFilters")[1] for line in scans)
+    assert got.collect() == [wanted]
+    assert campaign_stats(*tables, "none").isEmpty()

@@ -1,5 +1,7 @@
 """Jobs that finish, pace, refresh and erase; versions written while others append."""
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +121,21 @@ def test_erased_users_are_named_nowhere(spark, small, tmp_path):
         named = integrity.erasure.with_named_user(name, left).where(F.col("_named").isin(list(users)))
         assert named.isEmpty(), name
     assert sum(r.click_captures + r.check_captures for r in rows) > 0
+
+
+def test_an_erasure_leaves_other_partitions_alone(spark, small, tmp_path):
+    warehouse = Warehouse(spark, small, str(tmp_path / "out"))
+    ids = [r.user_id for r in read_table(spark, small, "notification_logs").join(read_table(spark, small, "users"), "user_id", "left_semi").select("user_id").distinct().orderBy("user_id").limit(2).collect()]
+    wanted = lambda i: spark.createDataFrame([(i,)], "user_id long")
+    integrity.delete_users_job(warehouse, wanted(ids[0]), "cascade")
+    table = Path(warehouse.folder("notification_logs"))
+    files = {f: f.stat().st_mtime_ns for f in table.rglob("*.parquet")}
+    before = warehouse.read("notification_logs").count()
+    report = integrity.delete_users_job(warehouse, wanted(ids[1]), "cascade").first()
+    assert Path(warehouse.folder("notification_logs")) == table
+    kept = {f for f in table.rglob("*.parquet") if files.get(f) == f.stat().st_mtime_ns}
+    assert len({f.parent for f in files.keys() - kept}) == 1 < len({f.parent for f in kept})
+    left = warehouse.read("notification_logs")
+    assert report.logs_removed > 0 and left.count() == before - report.logs_removed
+    assert left.where(F.col("user_id").isin(ids)).isEmpty()
+    assert warehouse.read("users").where(F.col("user_id").isin(ids)).isEmpty()

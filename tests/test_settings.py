@@ -24,3 +24,10 @@ def test_invalid_settings_are_refused():
     for bad in ({"weeks": -1}, {"threshold_days": -3}, {"shards": 0}, {"as_of": "yesterday"}):
         with pytest.raises(ValueError):
             RunSettings(**bad).validated()
+
+
+def test_a_run_without_a_time_is_refused(spark, monkeypatch):
+    monkeypatch.delenv("LOCKPULSE_AS_OF")
+    assert RunSettings.from_conf(spark).threshold_days == 30
+    with pytest.raises(ValueError, match="lockpulse.asOf"):
+        RunSettings.from_conf(spark).stale_cutoff
