@@ -62,8 +62,12 @@ def campaign_effectiveness(campaigns: DataFrame, clicks: DataFrame, actions: Dat
     conversion_rate = pct(unique_battery_checkers, total_sent). Counts are 0
     for a campaign with no clicks or checks; stored columns stay as stored.
     """
-    cs = click_stats(clicks.select("campaign_id", "user_id")).where(F.col("campaign_id").isNotNull())
-    acts = action_stats(actions.select("campaign_id", "user_id")).where(F.col("campaign_id").isNotNull())
+    return effectiveness_of(campaigns, click_stats(clicks.select("campaign_id", "user_id")), action_stats(actions.select("campaign_id", "user_id")))
+
+
+def effectiveness_of(campaigns: DataFrame, clicks: DataFrame, actions: DataFrame) -> DataFrame:
+    """``campaign_effectiveness`` from what ``click_stats`` and ``action_stats`` have counted."""
+    cs, acts = (stats.where(F.col("campaign_id").isNotNull()) for stats in (clicks, actions))
     joined = (
         campaigns.select("campaign_id", "campaign_type", "created_at", "threshold_days", "total_sent", "total_failed")
         .join(cs, "campaign_id", "left")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockpulse.operators import erasure, integrity as ops
+from lockpulse.plans.effectiveness import forget_users
 from lockpulse.sources.tables import read_table
 from lockpulse.sources.warehouse import Warehouse
 
@@ -95,6 +96,7 @@ def _store(warehouse: Warehouse, result: erasure.Erasure, label: str) -> DataFra
     report = warehouse.save(label, result.report)
     for name in sorted(result.tables, key=lambda name: name == "users"):
         warehouse.rewrite(name, result.tables[name], result.changed[name], result.key)
+    forget_users(warehouse, report.where("outcome = 'deleted'") if "outcome" in report.columns else report)
     return report
 
 

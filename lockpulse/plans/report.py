@@ -11,6 +11,7 @@ from lockpulse.operators.attribution import successful_sends
 from lockpulse.plans.attribution import attribute_checks_job
 from lockpulse.plans.campaign import record_deliveries_job
 from lockpulse.plans.clicks import ingest_clicks_job
+from lockpulse.plans.effectiveness import current_effectiveness
 from lockpulse.settings import RunSettings
 from lockpulse.sources.sinks import JSON_OPTIONS, export_json
 from lockpulse.sources.tables import read_table
@@ -83,10 +84,7 @@ def refresh_effectiveness_job(warehouse: Warehouse, settings: RunSettings) -> Da
     record_deliveries_job(warehouse, outcomes, settings)
     ingest_clicks_job(warehouse)
     attribute_checks_job(warehouse, successful_sends(outcomes))
-    return ops.campaign_effectiveness(
-        warehouse.read("notification_campaigns"), warehouse.read("notification_clicks"),
-        warehouse.read("battery_check_actions"),
-    )
+    return current_effectiveness(warehouse)
 
 
 def refresh_effectiveness(spark: SparkSession, root: str) -> DataFrame:

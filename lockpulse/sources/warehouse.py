@@ -11,6 +11,7 @@ and no other run is touched. The newest complete version counts.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -86,6 +87,11 @@ class _Folders:
         fs, at = self._at(path)
         fs.mkdirs(at)
 
+    def files(self, path: str) -> list[str]:
+        """Name, size and time of a file, or of each file in a folder."""
+        fs, at = self._at(path)
+        return [f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(at)] if fs.exists(at) else []
+
     def names(self, path: str) -> list[str]:
         fs, at = self._at(path)
         return [status.getPath().getName() for status in fs.listStatus(at)] if fs.exists(at) else []
@@ -154,6 +160,18 @@ class Warehouse:
         wanted = F.col(RUN).rlike("^(" + "|".join(map(re.escape, prefixes)) + ")")
         return self.spark.createDataFrame([], schema) if rows is None else rows.where(wanted).drop(RUN)
 
+    def contents(self, name: str) -> dict[str | None, str]:
+        """Each run with rows in a table, None for the source table, and a mark that changes whenever its files do."""
+        version = self._version(name)
+        files: dict[str | None, list[str]] = {}
+        written = self._written(name, version, TABLES[name])
+        for path in written.inputFiles() if written is not None else []:
+            folder, file = path.rsplit("/", 2)[1:]
+            files.setdefault(folder.split("=", 1)[1], []).append(file)
+        if not version and (found := self._folders.files(table_path(self.source, name))):
+            files[None] = found
+        return {run: hashlib.sha1("\n".join(sorted(own)).encode()).hexdigest() for run, own in files.items()}
+
     def source_is_folder(self, name: str) -> bool:
         """True when the source table is a folder of part files rather than one file."""
         return self._folders.is_dir(table_path(self.source, name))

@@ -52,8 +52,8 @@ def start_totals_stream(
     """Keep the table ``name`` up to date with each campaign's rows and distinct users among what streams have ``stored``.
 
     It reads the rows that capture streams add, however many there are, each row once. The pairs of campaign and user
-    seen so far stay in Spark's state store, so no batch reads earlier rows again. After users have been erased the
-    table has a new version: start again with a new checkpoint then.
+    seen so far stay in Spark's state store, so no batch reads earlier rows again. After users have been erased,
+    parts of the table are written anew: start again with a new checkpoint then.
     """
     schema = T.StructType([*TABLES[stored].fields, T.StructField("run", T.StringType())])
     rows = warehouse.spark.readStream.schema(schema).parquet(warehouse.folder(stored))
