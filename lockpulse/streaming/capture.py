@@ -2,8 +2,9 @@
 
 Design:
 
-* The capture is read as a file stream with the capture's explicit schema,
-  one file per micro-batch, in file order.
+* The capture is read as a file stream with the capture's explicit schema, in file order. A micro-batch takes files up
+  to a size, not one file: each batch looks up the whole send log or the campaigns and users, so a backlog of many small
+  files would otherwise read those tables once for every file.
 * Copies of a request (same request_id) are removed by Structured
   Streaming's deduplication state with no watermark, so a copy that arrives
   in a much later micro-batch is still recognised and no late row is ever
@@ -36,11 +37,20 @@ def totals_schema(count_col: str, unique_col: str) -> T.StructType:
 
 #: Runs written by capture streams start with this.
 STREAM = "stream-"
+#: Capture files that one micro-batch takes, by their size together.
+BATCH_BYTES = 1 << 30
 
 
-def read_capture(spark: SparkSession, folder: str, table: str, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Capture files under ``folder`` as a stream, ``files_per_batch`` of them per micro-batch."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
+def read_capture(
+    spark: SparkSession, folder: str, table: str, file_glob: str | None = None, files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES
+) -> DataFrame:
+    """Capture files under ``folder`` as a stream.
+
+    A micro-batch takes the oldest files that are waiting, at least one, up to ``bytes_per_batch`` in all, or else
+    ``files_per_batch`` of them if that is given.
+    """
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[table]).option(*limit)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)

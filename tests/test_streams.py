@@ -1,11 +1,15 @@
 """Streams equal their batch jobs, including replays in later files and restarts."""
 
+import datetime
+import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lockpulse.operators import attribution, clicks
-from lockpulse.sources.tables import read_table
+from lockpulse.sources.schemas import TABLES
+from lockpulse.sources.tables import read_table, table_path
 from lockpulse.sources.warehouse import Warehouse
 from lockpulse.streaming import capture
 
@@ -106,3 +110,56 @@ def test_stream_entry_reads_a_table_stored_as_a_folder(spark, sf001, scratch):
         read_table(spark, sf001, "users"),
     )
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+CAMPAIGN = "00000000-0000-4000-8000-000000000001"
+FILES = 5
+
+
+@pytest.fixture()
+def backlog(spark, scratch):
+    """Tables whose captures wait in several small files, each with a new request and a copy of the one before.
+
+    All campaigns, users and requests are made up for the test.
+    """
+    noon = datetime.datetime(2026, 2, 1, 12)
+
+    def add(name, *rows):
+        spark.createDataFrame(list(rows), TABLES[name]).coalesce(1).write.mode("append").parquet(table_path(scratch, name))
+
+    add("notification_campaigns", {"campaign_id": CAMPAIGN})
+    add("users", {"user_id": 1}, {"user_id": 2})
+    add("notification_logs", *({"campaign_id": CAMPAIGN, "user_id": u, "lock_id": 7, "sent_at": noon - datetime.timedelta(days=1)} for u in (1, 2)))
+    for file in range(FILES):
+        requests = [(r, r % 2 + 1, noon + datetime.timedelta(minutes=r)) for r in {file, max(file - 1, 0)}]
+        add("click_requests", *({"request_id": r, "path": f"/track-click/{CAMPAIGN}/{u}", "received_at": at} for r, u, at in requests))
+        bodies = {r: json.dumps({"campaignId": CAMPAIGN, "userId": u, "lockId": 7}) for r, u, _ in requests}
+        add("check_requests", *({"request_id": r, "body": bodies[r], "received_at": at} for r, _, at in requests))
+    return scratch
+
+
+ONE_EACH = [(r, CAMPAIGN, r % 2 + 1) for r in range(FILES)]
+
+
+@pytest.mark.parametrize("job, columns, want", [
+    ("stream_checks", ["id", "campaign_id", "user_id"], ONE_EACH),
+])
+def test_waiting_files_are_taken_together(spark, backlog, monkeypatch, job, columns, want):
+    """The tables that a batch looks up are read once for all waiting files, not once for each."""
+    looked_up = []
+    read = Warehouse.read
+    monkeypatch.setattr(Warehouse, "read", lambda self, name, *rest: looked_up.append(name) or read(self, name, *rest))
+    got = getattr(capture, job)(spark, backlog).select(columns).collect()
+    assert sorted(map(tuple, got)) == want
+    assert len(looked_up) == len(set(looked_up))
+
+
+def test_batches_are_bounded_by_size(spark, backlog, scratch):
+    """Files over the size are taken one by one; copies in later batches still count once."""
+    wh = Warehouse(spark, backlog, os.path.join(scratch, "out"))
+    stream = capture.read_capture(spark, table_path(backlog, "check_requests"), "check_requests", bytes_per_batch=1)
+    query = capture.start_check_stream(stream, wh, os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == FILES - 1
+    got = wh.read_appended("battery_check_actions", capture.STREAM).select("id", "campaign_id", "user_id").collect()
+    assert sorted(map(tuple, got)) == ONE_EACH
