@@ -143,6 +143,7 @@ ONE_EACH = [(r, CAMPAIGN, r % 2 + 1) for r in range(FILES)]
 
 @pytest.mark.parametrize("job, columns, want", [
     ("stream_checks", ["id", "campaign_id", "user_id"], ONE_EACH),
+    ("stream_clicks", ["id", "campaign_id", "user_id"], ONE_EACH),
 ])
 def test_waiting_files_are_taken_together(spark, backlog, monkeypatch, job, columns, want):
     """The tables that a batch looks up are read once for all waiting files, not once for each."""
