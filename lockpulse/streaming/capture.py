@@ -20,6 +20,8 @@ Design:
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,15 +92,33 @@ def _batch_run(checkpoint: str, batch_id: int) -> str:
     return f"{STREAM}{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}-{batch_id:012d}"
 
 
+@contextmanager
+def _stored(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Keep a micro-batch's rows for the time of its writes, which Spark plans as it does other jobs of ``spark``.
+
+    A stream's own session has adaptive execution off, as state needs a fixed number of partitions. The lookups and
+    writes of a batch keep no state; with it their tasks fit the rows.
+    """
+    adaptive = "spark.sql.adaptive.enabled"
+    conf = batch.sparkSession.conf
+    before = conf.get(adaptive)
+    batch = batch.persist()
+    try:
+        batch.count()  # a replayed batch may have nothing left to write, but its state must be committed
+        conf.set(adaptive, spark.conf.get(adaptive))
+        yield batch
+    finally:
+        conf.set(adaptive, before)
+        batch.unpersist()
+
+
 def start_click_stream(
     capture: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Ingest click captures continuously into the warehouse, rejected requests apart."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.count()  # a replayed batch may have nothing left to write, but its state must be committed
+        with _stored(batch, warehouse.spark) as batch:
             run = _batch_run(checkpoint, batch_id)
             if not warehouse.has_run("notification_clicks", run):
                 accepted, rejected = clicks.ingest_clicks(
@@ -106,8 +126,6 @@ def start_click_stream(
                 )
                 warehouse.append("click_quarantine", rejected, run)
                 warehouse.append("notification_clicks", accepted, run)
-        finally:
-            batch.unpersist()
 
     deduped = capture.dropDuplicates(["request_id"])
     writer = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
@@ -120,17 +138,13 @@ def start_check_stream(
     """Attribute check captures continuously against the send log as it stands at each batch."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.count()  # a replayed batch may have nothing left to write, but its state must be committed
+        with _stored(batch, warehouse.spark) as batch:
             run = _batch_run(checkpoint, batch_id)
             if not warehouse.has_run("battery_check_actions", run):
                 validated = attribution.validate_checks(batch)
                 actions, rejects = attribution.attribute(validated, warehouse.read("notification_logs"))
                 warehouse.append("check_quarantine", rejects, run)
                 warehouse.append("battery_check_actions", actions, run)
-        finally:
-            batch.unpersist()
 
     deduped = capture.dropDuplicates(["request_id"])
     writer = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)

@@ -145,6 +145,7 @@ ONE_EACH = [(r, CAMPAIGN, r % 2 + 1) for r in range(FILES)]
     ("stream_checks", ["id", "campaign_id", "user_id"], ONE_EACH),
     ("stream_clicks", ["id", "campaign_id", "user_id"], ONE_EACH),
     ("live_check_counts", ["campaign_id", "checks", "unique_checkers"], [(CAMPAIGN, FILES, 2)]),
+    ("live_click_counts", ["campaign_id", "clicks", "unique_clickers"], [(CAMPAIGN, FILES, 2)]),
 ])
 def test_waiting_files_are_taken_together(spark, backlog, monkeypatch, job, columns, want):
     """The tables that a batch looks up are read once for all waiting files, not once for each."""
