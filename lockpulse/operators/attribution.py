@@ -21,6 +21,8 @@ from lockpulse.sources.warehouse import materialize
 
 NOT_FOUND = "notification_not_found"
 _KEYS = ["_cid", "user_id", "lock_id"]
+#: So many campaign ids are small enough to be sent to every task.
+FEW_CAMPAIGNS = 10_000
 
 
 def one_per_request(requests: DataFrame) -> DataFrame:
@@ -36,7 +38,12 @@ def one_per_request(requests: DataFrame) -> DataFrame:
 
 def validate_checks(requests: DataFrame) -> DataFrame:
     """One row per distinct request_id: parsed ids or the reject reason, with received_at."""
-    parsed = parse_bodies(one_per_request(requests).select("request_id", "body", "received_at"))
+    return read_checks(one_per_request(requests))
+
+
+def read_checks(requests: DataFrame) -> DataFrame:
+    """Parsed ids or the reject reason, with received_at, of requests of which there are no copies."""
+    parsed = parse_bodies(requests.select("request_id", "body", "received_at"))
     return parsed.select("request_id", "campaign_id", "user_id", "lock_id", "reject_reason", "received_at")
 
 
@@ -60,6 +67,10 @@ def latest_send(requests: DataFrame, sends: DataFrame, bucket_seconds: int = 360
         F.lower("campaign_id").alias("_cid"), bucket("received_at").alias("_b"),
     )
     wanted = req.select(*_KEYS).distinct()
+    # Requests mostly name a few recent campaigns; the sends of all others then need not be shuffled.
+    named = req.select("_cid").distinct()
+    if named.limit(FEW_CAMPAIGNS + 1).count() <= FEW_CAMPAIGNS:
+        sends = sends.join(F.broadcast(named), F.lower(sends["campaign_id"]) == named["_cid"], "left_semi")
     # The matching sends feed two branches; stored once, the send log is scanned a single time.
     snd = materialize(
         sends.where(F.col("sent_at").isNotNull() & F.col("campaign_id").isNotNull())
@@ -112,11 +123,11 @@ def attribute(validated: DataFrame, sends: DataFrame) -> tuple[DataFrame, DataFr
     """Split validated requests into (actions, rejects) against a set of sends.
 
     The validated requests feed three branches (valid, rejected, not found),
-    so they are materialised once first.
+    and what the lookup finds feeds two, so both are materialised once.
     """
     validated = materialize(validated)
     valid = validated.where(F.col("reject_reason").isNull())
-    found = latest_send(valid, sends)
+    found = materialize(latest_send(valid, sends))
     actions = found.where(F.col("sent_at").isNotNull()).select(
         F.col("request_id").alias("id"),
         "campaign_id",

@@ -26,7 +26,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lockpulse.operators import attribution, clicks
 from lockpulse.sources.schemas import TABLES
@@ -41,6 +41,9 @@ def totals_schema(count_col: str, unique_col: str) -> T.StructType:
 STREAM = "stream-"
 #: Capture files that one micro-batch takes, by their size together.
 BATCH_BYTES = 1 << 30
+#: Partitions of a new stream's state, unless the session has fewer shuffle partitions. Every batch writes a file for each,
+#: however few rows it has, and as the size of a batch is bounded, more of them would not make its tasks much smaller.
+STATE_PARTITIONS = 32
 
 
 def read_capture(
@@ -58,8 +61,20 @@ def read_capture(
     return reader.parquet(folder)
 
 
+def _start(writer: DataStreamWriter, spark: SparkSession, trigger: dict | None, state_partitions: int) -> StreamingQuery:
+    """Start a stream; a new one keeps the number of shuffle partitions that its session has now for its state."""
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    spark.conf.set(partitions, str(min(int(before), state_partitions)))
+    try:
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        spark.conf.set(partitions, before)
+
+
 def start_totals_stream(
-    warehouse: Warehouse, stored: str, name: str, count_col: str, unique_col: str, checkpoint: str, trigger: dict | None = None
+    warehouse: Warehouse, stored: str, name: str, count_col: str, unique_col: str, checkpoint: str, trigger: dict | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep the table ``name`` up to date with each campaign's rows and distinct users among what streams have ``stored``.
 
@@ -79,7 +94,7 @@ def start_totals_stream(
         warehouse.append(name, now, "totals", totals_schema(count_col, unique_col))
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(writer, warehouse.spark, trigger, state_partitions)
 
 
 def live_counts(warehouse: Warehouse, name: str, count_col: str, unique_col: str) -> DataFrame:
@@ -96,24 +111,26 @@ def _batch_run(checkpoint: str, batch_id: int) -> str:
 def _stored(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Keep a micro-batch's rows for the time of its writes, which Spark plans as it does other jobs of ``spark``.
 
-    A stream's own session has adaptive execution off, as state needs a fixed number of partitions. The lookups and
-    writes of a batch keep no state; with it their tasks fit the rows.
+    A stream's own session has adaptive execution off, as state needs a fixed number of partitions, and few of these. The
+    lookups and writes of a batch keep no state, but read whole tables; with the settings of ``spark`` their tasks fit the rows.
     """
-    adaptive = "spark.sql.adaptive.enabled"
+    adaptive, partitions = "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"
     conf = batch.sparkSession.conf
-    before = conf.get(adaptive)
+    before = {name: conf.get(name) for name in (adaptive, partitions)}
     batch = batch.persist()
     try:
         batch.count()  # a replayed batch may have nothing left to write, but its state must be committed
-        conf.set(adaptive, spark.conf.get(adaptive))
+        for name in (adaptive, partitions):
+            conf.set(name, spark.conf.get(name))
         yield batch
     finally:
-        conf.set(adaptive, before)
+        for name, value in before.items():
+            conf.set(name, value)
         batch.unpersist()
 
 
 def start_click_stream(
-    capture: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: dict | None = None
+    capture: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: dict | None = None, state_partitions: int = STATE_PARTITIONS
 ) -> StreamingQuery:
     """Ingest click captures continuously into the warehouse, rejected requests apart."""
 
@@ -129,11 +146,11 @@ def start_click_stream(
 
     deduped = capture.dropDuplicates(["request_id"])
     writer = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(writer, warehouse.spark, trigger, state_partitions)
 
 
 def start_check_stream(
-    capture: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: dict | None = None
+    capture: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: dict | None = None, state_partitions: int = STATE_PARTITIONS
 ) -> StreamingQuery:
     """Attribute check captures continuously against the send log as it stands at each batch."""
 
@@ -141,14 +158,14 @@ def start_check_stream(
         with _stored(batch, warehouse.spark) as batch:
             run = _batch_run(checkpoint, batch_id)
             if not warehouse.has_run("battery_check_actions", run):
-                validated = attribution.validate_checks(batch)
+                validated = attribution.read_checks(batch)
                 actions, rejects = attribution.attribute(validated, warehouse.read("notification_logs"))
                 warehouse.append("check_quarantine", rejects, run)
                 warehouse.append("battery_check_actions", actions, run)
 
     deduped = capture.dropDuplicates(["request_id"])
     writer = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(writer, warehouse.spark, trigger, state_partitions)
 
 
 def _run(spark: SparkSession, root: str, table: str, label: str, starter) -> Warehouse:

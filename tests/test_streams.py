@@ -157,6 +157,49 @@ def test_waiting_files_are_taken_together(spark, backlog, monkeypatch, job, colu
     assert len(looked_up) == len(set(looked_up))
 
 
+@pytest.mark.parametrize("job", ["stream_checks"])
+def test_a_batch_is_looked_up_once_for_all_that_it_writes(spark, backlog, monkeypatch, job):
+    """Accepted and rejected rows both come from a stored result, not each from the tables again."""
+    sources = []
+    append = Warehouse.append
+
+    def watched(self, name, rows, *rest):
+        sources.append(rows._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        append(self, name, rows, *rest)
+
+    monkeypatch.setattr(Warehouse, "append", watched)
+    assert getattr(capture, job)(spark, backlog).count() == FILES
+    assert len(sources) == 2 and max(sources) <= 2
+
+
+@pytest.mark.parametrize("starter, table", [(capture.start_click_stream, "click_requests"), (capture.start_check_stream, "check_requests")])
+def test_state_has_few_partitions(spark, backlog, scratch, starter, table):
+    """A session's many shuffle partitions are for its tables; state has no more than asked for."""
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    spark.conf.set(partitions, "40")
+    try:
+        wh = Warehouse(spark, backlog, os.path.join(scratch, "out"))
+        query = starter(capture.read_capture(spark, table_path(backlog, table), table), wh, os.path.join(scratch, "ckpt"), state_partitions=3)
+        assert spark.conf.get(partitions) == "40"
+        query.awaitTermination()
+    finally:
+        spark.conf.set(partitions, before)
+    assert {p["stateOperators"][0]["numShufflePartitions"] for p in query.recentProgress if p["numInputRows"]} == {3}
+
+
+@pytest.mark.parametrize("few", [0, attribution.FEW_CAMPAIGNS])
+def test_sends_of_other_campaigns_do_not_matter(spark, backlog, monkeypatch, few):
+    """The lookup is the same whether or not the sends are first narrowed to the campaigns that requests name."""
+    monkeypatch.setattr(attribution, "FEW_CAMPAIGNS", few)
+    log = read_table(spark, backlog, "notification_logs")
+    other = log.withColumn("campaign_id", F.lit(CAMPAIGN.replace("1", "2"))).withColumn("sent_at", F.expr("sent_at + interval 1 hour"))
+    upper = log.withColumn("campaign_id", F.upper("campaign_id"))
+    actions, rejects = attribution.attribute_checks(read_table(spark, backlog, "check_requests"), upper.unionByName(other))
+    assert sorted(map(tuple, actions.select("id", "campaign_id", "user_id").collect())) == ONE_EACH
+    assert rejects.isEmpty()
+
+
 def test_batches_are_bounded_by_size(spark, backlog, scratch):
     """Files over the size are taken one by one; copies in later batches still count once."""
     wh = Warehouse(spark, backlog, os.path.join(scratch, "out"))
