@@ -46,12 +46,20 @@ def client_address(forwarded_for, remote_address):
 def ingest_clicks(requests: DataFrame, campaigns: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted click rows and rejected requests (bad_path, unknown_campaign, unknown_user).
 
-    Each request_id counts once. Campaign and user existence come from
-    left joins against the distinct keys of the two tables; a hot user on
-    the request side is split by adaptive skew-join handling.
+    Each request_id counts once.
+    """
+    return split_clicks(check_clicks(one_click_per_request(requests), campaigns, users))
+
+
+def check_clicks(requests: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
+    """Parsed click requests, of which there are no copies, with the reason to reject them or NULL.
+
+    Campaign and user existence come from left joins against the distinct
+    keys of the two tables; a hot user on the request side is split by
+    adaptive skew-join handling.
     """
     campaign, has_digits, user = parse_click_path(F.col("path"))
-    parsed = one_click_per_request(requests).select(
+    parsed = requests.select(
         "request_id",
         campaign.alias("campaign_id"),
         has_digits.alias("_digits"),
@@ -68,7 +76,11 @@ def ingest_clicks(requests: DataFrame, campaigns: DataFrame, users: DataFrame) -
         .when(F.col("_campaign_ok").isNull(), F.lit(UNKNOWN_CAMPAIGN))
         .when(F.col("_user_ok").isNull(), F.lit(UNKNOWN_USER))
     )
-    checked = checked.withColumn("reject_reason", reason)
+    return checked.withColumn("reject_reason", reason).drop("_digits", "_campaign_ok", "_user_ok")
+
+
+def split_clicks(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checked requests as click rows to store and rejected requests."""
     accepted = checked.where(F.col("reject_reason").isNull()).select(
         F.col("request_id").alias("id"),
         "campaign_id",

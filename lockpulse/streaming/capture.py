@@ -138,11 +138,13 @@ def start_click_stream(
         with _stored(batch, warehouse.spark) as batch:
             run = _batch_run(checkpoint, batch_id)
             if not warehouse.has_run("notification_clicks", run):
-                accepted, rejected = clicks.ingest_clicks(
-                    batch, warehouse.read("notification_campaigns"), warehouse.read("users")
-                )
-                warehouse.append("click_quarantine", rejected, run)
-                warehouse.append("notification_clicks", accepted, run)
+                checked = clicks.check_clicks(batch, warehouse.read("notification_campaigns"), warehouse.read("users")).persist()
+                try:
+                    accepted, rejected = clicks.split_clicks(checked)
+                    warehouse.append("click_quarantine", rejected, run)
+                    warehouse.append("notification_clicks", accepted, run)
+                finally:
+                    checked.unpersist()
 
     deduped = capture.dropDuplicates(["request_id"])
     writer = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)

@@ -157,7 +157,7 @@ def test_waiting_files_are_taken_together(spark, backlog, monkeypatch, job, colu
     assert len(looked_up) == len(set(looked_up))
 
 
-@pytest.mark.parametrize("job", ["stream_checks"])
+@pytest.mark.parametrize("job", ["stream_checks", "stream_clicks"])
 def test_a_batch_is_looked_up_once_for_all_that_it_writes(spark, backlog, monkeypatch, job):
     """Accepted and rejected rows both come from a stored result, not each from the tables again."""
     sources = []
